@@ -1,0 +1,57 @@
+"""The order lake as a Parquet table partitioned by date and source file.
+
+Partitioning by ``(orders_date, file)`` makes a lake file the unit of
+replacement: landing a file overwrites exactly its own partition with
+dynamic partition overwrite, and every other file of the day stays as it
+is.  Rerunning a landing writes the same partitions again, so the lake ends
+the same.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
+
+LAKE_SCHEMA = StructType(
+    [
+        StructField("order_id", StringType(), True),
+        StructField("sku_id", StringType(), True),
+        StructField("quantity_ordered", IntegerType(), True),
+        StructField("source_file", StringType(), True),
+        StructField("orders_date", DateType(), True),
+        StructField("file", StringType(), True),
+    ]
+)
+LAKE_COLUMNS = ["order_id", "sku_id", "quantity_ordered", "orders_date", "source_file"]
+
+
+def write_order_lake(lines: DataFrame, lake_root: str) -> None:
+    """Write (or replace) the lake files present in ``lines``; other files are untouched."""
+    out = lines.select(*LAKE_COLUMNS).withColumn("file", F.element_at(F.split("source_file", "/"), -1))
+    (
+        out.repartition("orders_date", "file")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("orders_date", "file")
+        .parquet(lake_root)
+    )
+
+
+def read_order_lake(spark: SparkSession, lake_root: str) -> DataFrame:
+    """The lake's order lines; a filter on orders_date prunes to that day's directories."""
+    return spark.read.schema(LAKE_SCHEMA).parquet(lake_root).select(*LAKE_COLUMNS)
+
+
+def write_quarantine(bad_lines: DataFrame, root: str) -> None:
+    """Keep unreadable landing lines, one partition per landing file, replaced on rerun."""
+    out = bad_lines.withColumn("file", F.element_at(F.split("source_file", "/"), -1)).withColumn(
+        "landing_dir", F.regexp_extract("source_file", r"^(.*)/[^/]+$", 1)
+    )
+    (
+        out.repartition("landing_dir", "file")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("landing_dir", "file")
+        .parquet(root)
+    )
