@@ -223,19 +223,18 @@ def products_without_supplier(products: DataFrame, order_lines: DataFrame, d: dt
     )
 
 
-def warehouse_sku_grid(
-    warehouses: DataFrame, products: DataFrame, stock: DataFrame, d: dt.date, broadcast_sites: bool = False
-) -> DataFrame:
+def warehouse_sku_grid(warehouses: DataFrame, products: DataFrame, stock: DataFrame, d: dt.date) -> DataFrame:
     """Every warehouse paired with every product, flagging the pairs with a snapshot on d.
 
-    The grid itself is the result, so the pairing is a product of the two
-    key lists.  Set ``broadcast_sites`` only when the warehouse list has
-    been checked to be small: the product list then streams past it.
+    The grid itself is the result.  The warehouse ids are gathered into one
+    array by a scalar subquery (the caller checks that the list is small), and
+    each product row explodes it, so the pairing is a narrow projection over
+    the product list rather than a Cartesian join.
     """
-    sites = warehouses.select("warehouse_id").distinct()
+    sites = warehouses.select(F.sort_array(F.collect_set("warehouse_id"))).scalar()
     skus = products.select("sku_id").distinct()
     seen = stock_of_day(stock, d).select("warehouse_id", "sku_id").distinct().withColumn("seen", F.lit(True))
-    grid = skus.crossJoin(F.broadcast(sites) if broadcast_sites else sites)
+    grid = skus.select(F.explode(sites).alias("warehouse_id"), "sku_id")
     return grid.join(seen, ["warehouse_id", "sku_id"], "left").select(
         "warehouse_id", "sku_id", F.coalesce(F.col("seen"), F.lit(False)).alias("has_snapshot")
     )

@@ -17,13 +17,22 @@ from collections.abc import Iterable
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
 # Landing files of the orders feed: landing/orders/orders_date=YYYY-MM-DD/<name>.jsonl
 LANDING_ORDER_FILE = r"^landing/orders/orders_date=([0-9]{4}-[0-9]{2}-[0-9]{2})/([^/]+\.jsonl)$"
 BOM = "\ufeff"
 
-LINE_CHECK = "reason string, order_id string, sku_id string, quantity_ordered int"
+# Result of checking one line; a StructType, so workers need no session to parse it.
+LINE_CHECK = StructType(
+    [
+        StructField("reason", StringType(), True),
+        StructField("order_id", StringType(), True),
+        StructField("sku_id", StringType(), True),
+        StructField("quantity_ordered", IntegerType(), True),
+    ]
+)
 
 
 def _reject_constant(name: str):

@@ -58,8 +58,8 @@ def listed_partitions(listing: DataFrame) -> DataFrame:
 def feed_completeness(listing: DataFrame) -> DataFrame:
     """Store-days of the orders feed whose file is missing or empty.
 
-    Stores and dates are those of any order file; the store-day grid is
-    built from the two distinct lists and compared with the files present.
+    Stores and dates are those of any order file; each store's days with a
+    non-empty file are taken from the list of all days.
     """
     files = parsed_listing(listing).where(
         (F.col("zone") == "raw") & (F.col("feed") == "orders") & F.col("name").rlike(r"^pos_[^/]+\.jsonl$")
@@ -69,18 +69,18 @@ def feed_completeness(listing: DataFrame) -> DataFrame:
         F.col("partition_date").alias("orders_date"),
         "size_bytes",
     )
-    per_day = files.groupBy("pos_id", "orders_date").agg(F.max("size_bytes").alias("size_bytes"))
-    stores = files.select("pos_id").distinct()
-    days = files.select("orders_date").distinct()
-    grid = stores.crossJoin(F.broadcast(days))
-    return (
-        grid.join(per_day, ["pos_id", "orders_date"], "left")
-        .where(F.col("size_bytes").isNull() | (F.col("size_bytes") <= 0))
-        .select(
-            "pos_id",
-            "orders_date",
-            F.when(F.col("size_bytes").isNull(), F.lit("missing")).otherwise(F.lit("empty")).alias("status"),
-        )
+    # Days are one per calendar date of the feed, a short list: a scalar
+    # subquery gathers them once and each store compares its own days with it.
+    all_days = files.select(F.sort_array(F.collect_set("orders_date"))).scalar()
+    per_store = files.groupBy("pos_id").agg(
+        F.collect_set(F.when(F.col("size_bytes") > 0, F.col("orders_date"))).alias("full"),
+        F.collect_set(F.when(F.col("size_bytes") <= 0, F.col("orders_date"))).alias("empty"),
+    )
+    gaps = per_store.select("pos_id", "empty", F.explode(F.array_except(all_days, F.col("full"))).alias("orders_date"))
+    return gaps.select(
+        "pos_id",
+        "orders_date",
+        F.when(F.array_contains("empty", F.col("orders_date")), F.lit("empty")).otherwise(F.lit("missing")).alias("status"),
     )
 
 

@@ -15,8 +15,8 @@ from restock.operators import demand, exceptions, history, master
 from restock.settings import as_date, history_dates
 from restock.tables import Tables
 
-# Warehouses are a fixed set of sites; above this many the grid is not broadcast.
-MAX_BROADCAST_WAREHOUSES = 10_000
+# Warehouses are a fixed set of sites; the grid job refuses a list longer than this.
+MAX_GRID_WAREHOUSES = 10_000
 
 
 def _t(spark: SparkSession, folder: str) -> Tables:
@@ -206,12 +206,14 @@ def warehouse_sku_grid(spark: SparkSession, folder: str, d=None) -> DataFrame:
     """Every warehouse × product pair on d with its snapshot flag.
 
     The warehouse list is counted first; it is broadcast only below
-    ``MAX_BROADCAST_WAREHOUSES`` rows, else both sides are shuffled.
+    ``MAX_GRID_WAREHOUSES`` ids, so the array each product row carries is small.
     """
     t = _t(spark, folder)
     sites = t.warehouses.select("warehouse_id").distinct()
-    small = sites.limit(MAX_BROADCAST_WAREHOUSES + 1).count() <= MAX_BROADCAST_WAREHOUSES
-    return history.warehouse_sku_grid(t.warehouses, t.products, t.stock, as_date(d), broadcast_sites=small)
+    n_sites = sites.limit(MAX_GRID_WAREHOUSES + 1).count()
+    if n_sites > MAX_GRID_WAREHOUSES:
+        raise ValueError(f"more than {MAX_GRID_WAREHOUSES} warehouses; the grid would not fit one array per product")
+    return history.warehouse_sku_grid(t.warehouses, t.products, t.stock, as_date(d))
 
 
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
