@@ -138,6 +138,22 @@ def master_violations(dimensions: dict[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
+def replace_master_tables(dimensions: dict[str, DataFrame], root: str) -> list[str]:
+    """Write the master tables under ``root`` in load order, skipping an empty extract.
+
+    Each table is replaced as a whole; a skipped table keeps what it held.
+    Returns the tables written.
+    """
+    written = []
+    for t in MASTER_LOAD_ORDER:
+        df = dimensions[t]
+        if df.isEmpty():
+            continue
+        apply_master_defaults(df, t).write.mode("overwrite").parquet(f"{root}/{t}")
+        written.append(t)
+    return written
+
+
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
