@@ -65,3 +65,11 @@ def run_folder(spark: SparkSession, name: str) -> str:
     base = shared_dir(spark)
     stamp = dt.datetime.now().strftime("%Y%m%d%H%M%S%f")
     return f"{base}/{name}-{stamp}-{os.getpid()}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the file system that holds it (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
