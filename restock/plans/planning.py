@@ -11,8 +11,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from restock.operators import demand, exceptions, history, master
-from restock.settings import as_date, history_dates
+from restock.operators import demand, exceptions, forecast, history, master
+from restock.settings import HISTORY_START, as_date, history_dates
 from restock.tables import Tables
 
 # Warehouses are a fixed set of sites; the grid job refuses a list longer than this.
@@ -267,3 +267,14 @@ def products_unknown_supplier(spark: SparkSession, folder: str) -> DataFrame:
 def master_violations(spark: SparkSession, folder: str) -> DataFrame:
     return master.master_violations(_dims(_t(spark, folder)))
 
+
+
+# --- forecasting -----------------------------------------------------------
+
+
+def demand_forecast_next_day(spark: SparkSession, folder: str, target=None, history_start=None) -> DataFrame:
+    """Units each product is expected to sell on ``target`` (default: the run date), from the days before it."""
+    t = _t(spark, folder)
+    return forecast.demand_forecast(
+        t.order_lines, t.products, as_date(target), as_date(history_start, HISTORY_START)
+    )
