@@ -11,8 +11,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from restock.operators import demand, exceptions, forecast, history, master
-from restock.settings import HISTORY_START, as_date, history_dates
+from restock.operators import demand, exceptions, forecast, history, master, rollforward
+from restock.settings import HISTORY_END, HISTORY_START, as_date, history_dates
 from restock.tables import Tables
 
 # Warehouses are a fixed set of sites; the grid job refuses a list longer than this.
@@ -278,3 +278,11 @@ def demand_forecast_next_day(spark: SparkSession, folder: str, target=None, hist
     return forecast.demand_forecast(
         t.order_lines, t.products, as_date(target), as_date(history_start, HISTORY_START)
     )
+
+
+def multi_day_replenishment(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
+    """The plan rolled forward from ``start`` to ``end``, orders arriving after their supplier's lead time."""
+    t = _t(spark, folder)
+    first = as_date(start, HISTORY_START)
+    last = as_date(end, HISTORY_END)
+    return rollforward.multi_day_replenishment(t.order_lines, t.stock, t.products, t.suppliers, first, last)
