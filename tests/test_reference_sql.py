@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import decimal
 import math
+import os
 
 import duckdb
 import pytest
@@ -45,23 +46,37 @@ def _rows(rows):
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
 
 
-@pytest.fixture(scope="module")
-def duck(data_root):
+# Scale folder with the usual tables, and the small folder of odd rows (NULLs, repeats, repeated keys).
+FOLDERS = ("sf0.01", "odd")
+
+
+def _duck(folder):
     con = duckdb.connect()
-    folder = f"{data_root}/sf0.01"
     for t in INPUT_TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     con.execute("SET TimeZone = 'UTC'")
-    yield con
-    con.close()
+    return con
+
+
+def _outcome(run):
+    try:
+        return "ok", run()
+    except Exception as exc:  # both engines must fail together on invalid input
+        return "error", type(exc).__name__
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
-def test_query_matches_reference_sql(spark, duck, data_root, name):
+def test_query_matches_reference_sql(spark, data_root, name, folder):
+    path = f"{data_root}/{folder}"
+    if not os.path.isdir(path):
+        pytest.skip("no such folder")
     job = _job(name)
     assert job is not None, name
-    got = job(spark, f"{data_root}/sf0.01")
-    want = duck.execute(REFERENCE_SQL[name]).fetchall()
-    rows = [tuple(r) for r in got.collect()]
-    assert len(rows) == len(want)
-    assert _rows(rows) == _rows(want)
+    con = _duck(path)
+    want_status, want = _outcome(lambda: con.execute(REFERENCE_SQL[name]).fetchall())
+    got_status, got = _outcome(lambda: [tuple(r) for r in job(spark, path).collect()])
+    assert got_status == want_status, (got, want)
+    if want_status == "ok":
+        assert len(got) == len(want)
+        assert _rows(got) == _rows(want)
