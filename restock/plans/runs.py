@@ -104,6 +104,21 @@ def land_orders(
     return kept.select(*order_lake.LAKE_COLUMNS).unionByName(landed.select(*order_lake.LAKE_COLUMNS))
 
 
+def land_stock_days(spark: SparkSession, landing_root: str, lake_root: str, dates: list[dt.date] | None = None) -> DataFrame:
+    """Land the stock CSV files of the given dates (default: every date landed) into the lake.
+
+    Files are read as text fields, so no raw value is lost.  Each landed
+    date's lake directory is replaced as a whole by a dynamic partition
+    overwrite; other dates stay.  Returns the lake rows of the landed dates.
+    """
+    landed = lake.read_stock_csv(spark, landing_root)
+    if dates is not None:
+        landed = landed.where(F.col("stock_date").isin(sorted(set(dates))))
+    lake.write_stock_lake(landed, lake_root)
+    days = landed.select("stock_date").distinct()
+    return lake.read_stock_csv(spark, lake_root).join(days, "stock_date", "left_semi")
+
+
 def ingest_order_feed(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Land every order file of the landing zone; the lake lines of the landed dates."""
     t = Tables(spark, folder)
