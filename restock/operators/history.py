@@ -75,7 +75,9 @@ def rolling_demand_average(order_lines: DataFrame, window_days: int = 7) -> Data
     """
     known = order_lines.where(F.col("sku_id").isNotNull())
     daily = known.groupBy("sku_id", "orders_date").agg(F.coalesce(_units(), F.lit(0).cast("long")).alias("units"))
-    first_day, last_day = order_lines.agg(F.min("orders_date"), F.max("orders_date")).first()
+    # Scalar subqueries: the feed's first and last day stay inside the plan.
+    first_day = order_lines.select(F.min("orders_date")).scalar()
+    last_day = order_lines.select(F.max("orders_date")).scalar()
     span = daily.groupBy("sku_id").agg(F.min("orders_date").alias("first_date"))
     days = span.select("sku_id", F.explode(F.sequence(F.col("first_date"), last_day)).alias("orders_date"))
     dense = days.join(daily, ["sku_id", "orders_date"], "left").withColumn(
