@@ -121,13 +121,17 @@ def landing_order_files(landing_text: DataFrame, dates: Iterable[dt.date] | None
     return files
 
 
-def landed_order_lines(landing_text: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parse the lines of the given landing files: ``(lines, quarantine)``.
+def checked_file_lines(landing_text: DataFrame, files: DataFrame) -> DataFrame:
+    """Lines of the given landing files with their check result in ``c`` and the file's lake path."""
+    return checked_landing_lines(landing_text.join(files, "source_file", "inner"))
+
+
+def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Good lines (as lake lines) and quarantine rows of checked landing lines.
 
     Lines take the lake path as source_file and the directory date as
     orders_date.  Quarantine rows keep the landing path and line number.
     """
-    checked = checked_landing_lines(landing_text.join(files, "source_file", "inner"))
     good = checked.where(F.col("c.reason").isNull()).select(
         F.col("c.order_id").alias("order_id"),
         F.col("c.sku_id").alias("sku_id"),
@@ -141,6 +145,11 @@ def landed_order_lines(landing_text: DataFrame, files: DataFrame) -> tuple[DataF
     return good, bad
 
 
+def landed_order_lines(landing_text: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parse the lines of the given landing files: ``(lines, quarantine)``."""
+    return split_checked(checked_file_lines(landing_text, files))
+
+
 ORDER_LAKE_COLUMNS = ["order_id", "sku_id", "quantity_ordered", "orders_date", "source_file"]
 
 

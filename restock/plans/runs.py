@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
@@ -87,9 +88,14 @@ def land_orders(
     lines of every landed date: kept lake files plus the landed ones read back.
     """
     files = landing.landing_order_files(landing_text, dates)
-    good, bad = landing.landed_order_lines(landing_text, files)
-    order_lake.write_order_lake(good, f"{out}/lake")
-    order_lake.write_quarantine(bad, f"{out}/quarantine")
+    # Both writes read the checked lines; keep them so each line is checked once.
+    checked = landing.checked_file_lines(landing_text, files).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        good, bad = landing.split_checked(checked)
+        order_lake.write_order_lake(good, f"{out}/lake")
+        order_lake.write_quarantine(bad, f"{out}/quarantine")
+    finally:
+        checked.unpersist()
     landed = order_lake.read_order_lake(spark, f"{out}/lake")
     replaced = files.select(F.col("lake_file").alias("source_file"))
     if dates is None:

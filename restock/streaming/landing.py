@@ -70,15 +70,18 @@ def file_lines(files: DataFrame) -> DataFrame:
 
 def _batch_lander(out: str):
     def land_batch(files: DataFrame, batch_id: int) -> None:
-        lines = file_lines(files).persist()
+        lines = file_lines(files)
+        order_files = landing.landing_order_files(lines)
+        checked = landing.checked_file_lines(lines, order_files).persist()
         try:
-            order_files = landing.landing_order_files(lines)
-            good, bad = landing.landed_order_lines(lines, order_files)
+            good, bad = landing.split_checked(checked)
             order_lake.write_order_lake(good, f"{out}/lake")
             order_lake.write_quarantine(bad, f"{out}/quarantine")
-            order_files.write.mode("overwrite").parquet(f"{out}/{LANDED}/batch_id={batch_id}")
+            checked.select("source_file", "lake_file", "orders_date").distinct().write.mode("overwrite").parquet(
+                f"{out}/{LANDED}/batch_id={batch_id}"
+            )
         finally:
-            lines.unpersist()
+            checked.unpersist()
 
     return land_batch
 
