@@ -55,7 +55,7 @@ def asof_replenishment_plan(spark: SparkSession, folder: str, d=None) -> DataFra
 
 
 def reprocess_plan(spark: SparkSession, folder: str, dates=None) -> DataFrame:
-    """Plan rows of several dates in one job (no output written; see ``outputs.reprocess_dates``)."""
+    """Plan rows of several dates in one job, nothing written (``runs.reprocess_dates`` writes them)."""
     t = _t(spark, folder)
     return demand.reprocess_dates(t.order_lines, t.stock, t.products, t.suppliers, dates or history_dates())
 

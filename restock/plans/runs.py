@@ -247,6 +247,38 @@ def daily_run(
     return run_totals(written, report, d)
 
 
+def reprocess_dates(spark: SparkSession, folder: str, dates=None, out: str | None = None) -> DataFrame:
+    """Recompute the plan of each listed date from the raw partitions, in one job.
+
+    The plan is written partitioned by ``run_date`` with a dynamic partition
+    overwrite, so each recomputed date replaces only its own output.  Dates
+    whose stock holds invalid quantity text contribute no rows; they are
+    written, with the reason, to ``out/failed_dates`` (replaced per run).
+    Returns the plan rows of the listed dates as written.
+    """
+    ds = sorted({as_date(x) for x in (dates or history_dates())})
+    root = _out(spark, out, "reprocess")
+    t = Tables(spark, folder)
+    demand.stock_day_failures(t.stock, ds).write.mode("overwrite").parquet(f"{root}/failed_dates")
+    plan = demand.dated_plan(t.order_lines, t.stock, t.products, t.suppliers, ds)
+    # Spread each date over its suppliers, so no task writes a whole date.
+    (
+        plan.repartition("run_date", "supplier_id")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("run_date")
+        .parquet(f"{root}/plan")
+    )
+    schema = StructType(PLAN.fields + [StructField("run_date", DateType(), True)])
+    written = spark.read.schema(schema).parquet(f"{root}/plan")
+    return written.where(F.col("run_date").isin(ds)).select(*PLAN_COLUMNS)
+
+
+def reprocess_failures(spark: SparkSession, out: str) -> DataFrame:
+    """The failed dates of the last reprocessing under ``out``: ``run_date, invalid_values, reason``."""
+    return spark.read.parquet(f"{out.rstrip('/')}/failed_dates")
+
+
 def run_totals(plan: DataFrame, report: DataFrame, d: dt.date) -> DataFrame:
     """One row of run totals: plan rows, distinct plan suppliers and exception rows."""
     exceptions_found = report.select(F.count(F.lit(1))).scalar()
@@ -363,8 +395,9 @@ def archive_plan_history(spark: SparkSession, folder: str, root: str, dates: lis
     t = Tables(spark, folder)
     ds = dates or history_dates()
     plan = demand.dated_plan(t.order_lines, t.stock, t.products, t.suppliers, ds)
+    # Spread each date over its suppliers, so no task writes a whole date.
     (
-        plan.repartition("run_date")
+        plan.repartition("run_date", "supplier_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_date")
