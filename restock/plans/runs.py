@@ -212,9 +212,10 @@ def daily_run(
 
     Steps, each written under ``out`` in a directory of its own for d:
     land the landing files dated d into the lake, write the master-data
-    violation report (advisory), write the plan of d over the landed lines,
-    one JSON Lines output per supplier, the exception report and the summary
-    text, then archive the four datasets.  Invalid stock text on d fails the
+    violation report (advisory), write the plan of d over the landed lines
+    (Parquet, plus a JSON Lines copy in supplier and SKU order), one JSON
+    Lines output per supplier, the exception report (Parquet and JSON
+    Lines) and the summary text, then archive the four datasets.  Invalid stock text on d fails the
     plan write, so nothing of d is published.
     """
     d = as_date(d)
@@ -228,12 +229,14 @@ def daily_run(
     plan.write.mode("overwrite").parquet(_date_dir(f"{root}/plan", d))
     written = spark.read.schema(PLAN).parquet(_date_dir(f"{root}/plan", d))
 
+    write_jsonl(written.orderBy("supplier_id", "sku_id"), _date_dir(f"{root}/all_orders", d))
     write_supplier_outputs(written, _date_dir(f"{root}/supplier_orders", d))
 
     exceptions.exception_report(lines, t.stock, t.products, d).write.mode("overwrite").parquet(
         _date_dir(f"{root}/exceptions", d)
     )
     report = spark.read.parquet(_date_dir(f"{root}/exceptions", d))
+    write_jsonl(report, _date_dir(f"{root}/exceptions_jsonl", d))
 
     summary = _summary_lines(written, report, d, clock, title)
     summary.write.mode("overwrite").parquet(_date_dir(f"{root}/summary", d))
@@ -293,6 +296,11 @@ def run_totals(plan: DataFrame, report: DataFrame, d: dt.date) -> DataFrame:
     )
 
 
+def write_jsonl(rows: DataFrame, path: str) -> None:
+    """Publish rows as JSON Lines under ``path`` (replaced as a whole), one object per row, NULLs written out."""
+    rows.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+
+
 def write_supplier_outputs(plan: DataFrame, path: str) -> None:
     """One JSON Lines output per supplier under ``path``, rows in SKU order, NULLs written out.
 

@@ -96,6 +96,11 @@ def test_daily_run_outputs_agree_with_its_totals(spark, data_root):
     want = demand.replenishment_plan(landed, t.stock, t.products, t.suppliers, D, sort=False)
     assert _bag(plan.collect()) == _bag(want.collect())
 
+    # The published JSON Lines copies hold the same rows.
+    all_orders = spark.read.schema(PLAN).json(f"{out}/all_orders/run_date={D}")
+    assert _bag(all_orders.collect()) == _bag(plan.collect())
+    assert spark.read.json(f"{out}/exceptions_jsonl/run_date={D}").count() == report.count()
+
     # Supplier outputs hold the same rows.
     per_supplier = runs.read_supplier_outputs(spark, f"{out}/supplier_orders/run_date={D}")
     assert _bag(per_supplier.collect()) == _bag(plan.collect())
