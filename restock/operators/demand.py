@@ -233,15 +233,19 @@ def reprocess_dates(
 # Carried-forward stock
 
 
-def asof_stock_position(stock: DataFrame, d: dt.date) -> DataFrame:
+def asof_stock_position(stock: DataFrame, d: dt.date, lookback_days: int | None = None) -> DataFrame:
     """Stock per SKU on d from each warehouse's latest snapshot on or before d.
 
     For every (warehouse, SKU) the rows of its latest stock date not after d
     are taken, repeats included; valid quantities are summed over warehouses
     and invalid or NULL texts add nothing.  ``as_of_min`` is the oldest
-    snapshot date used for the SKU.
+    snapshot date used for the SKU.  With ``lookback_days`` only snapshots
+    of the last that many days before d are considered, which bounds the
+    scan on a long history; by default the whole history up to d counts.
     """
     past = stock.where(F.col("stock_date") <= F.lit(d))
+    if lookback_days is not None:
+        past = past.where(F.col("stock_date") >= F.lit(d - dt.timedelta(days=lookback_days)))
     per_pair = past.groupBy("warehouse_id", "sku_id", "stock_date").agg(
         F.sum(lenient_int(F.col("available_quantity"))).alias("available"),
         F.sum(lenient_int(F.col("reserved_quantity"))).alias("reserved"),

@@ -11,6 +11,8 @@ forecasts the next day.
 
 All of it is window and aggregate work per SKU after one aggregation of
 the lines; only the score row (one number per candidate) reaches the driver.
+The candidates are checkpointed (the session's checkpoint folder must be
+set, as ``restock.settings.shared_dir`` ensures) before they are used twice.
 """
 
 from __future__ import annotations
@@ -95,6 +97,9 @@ def demand_forecast(order_lines: DataFrame, products: DataFrame, target: dt.date
     history = daily_units(order_lines, skus, history_start, last_day)
     target_rows = skus.select("sku_id", F.lit(target).alias("day"), F.lit(None).cast("double").alias("units"))
     scored, names = candidate_forecasts(history.unionByName(target_rows))
+    # Scoring and forecasting both read the candidates: save them once to the
+    # shared checkpoint folder, so the order lines are scanned a single time.
+    scored = scored.checkpoint(eager=True)
 
     backtest = scored.where((F.col("day") < F.lit(target)) & (F.col("_days_behind") >= MIN_DAYS_BEHIND))
     errors = backtest.agg(*[F.avg(F.abs(F.col("units") - F.col(n))).alias(n) for n in names]).first()

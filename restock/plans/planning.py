@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from restock.operators import demand, exceptions, forecast, history, master, rollforward
-from restock.settings import HISTORY_END, HISTORY_START, as_date, history_dates
+from restock.settings import HISTORY_END, HISTORY_START, as_date, history_dates, shared_dir
 from restock.tables import Tables
 
 # Warehouses are a fixed set of sites; the grid job refuses a list longer than this.
@@ -45,8 +45,8 @@ def stock_position(spark: SparkSession, folder: str, d=None) -> DataFrame:
     return demand.stock_position(_t(spark, folder).stock, as_date(d))
 
 
-def asof_stock_position(spark: SparkSession, folder: str, d=None) -> DataFrame:
-    return demand.asof_stock_position(_t(spark, folder).stock, as_date(d))
+def asof_stock_position(spark: SparkSession, folder: str, d=None, lookback_days: int | None = None) -> DataFrame:
+    return demand.asof_stock_position(_t(spark, folder).stock, as_date(d), lookback_days)
 
 
 def asof_replenishment_plan(spark: SparkSession, folder: str, d=None) -> DataFrame:
@@ -275,6 +275,7 @@ def master_violations(spark: SparkSession, folder: str) -> DataFrame:
 def demand_forecast_next_day(spark: SparkSession, folder: str, target=None, history_start=None) -> DataFrame:
     """Units each product is expected to sell on ``target`` (default: the run date), from the days before it."""
     t = _t(spark, folder)
+    shared_dir(spark)
     return forecast.demand_forecast(
         t.order_lines, t.products, as_date(target), as_date(history_start, HISTORY_START)
     )

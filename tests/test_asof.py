@@ -1,0 +1,20 @@
+"""Carried-forward stock: a lookback bound keeps only recent snapshots."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from restock.operators.demand import asof_stock_position
+
+
+def test_lookback_bounds_the_snapshots_used(spark):
+    # Made-up snapshots: W1 last seen three days before d, W2 on d.
+    d = dt.date(2026, 1, 10)
+    stock = spark.createDataFrame(
+        [("W1", "S1", "5", "0", d - dt.timedelta(days=3)), ("W2", "S1", "7", "1", d), ("W1", "S2", "4", "0", d - dt.timedelta(days=9))],
+        "warehouse_id string, sku_id string, available_quantity string, reserved_quantity string, stock_date date",
+    )
+    full = {r["sku_id"]: (r["total_available"], r["total_reserved"]) for r in asof_stock_position(stock, d).collect()}
+    assert full == {"S1": (12, 1), "S2": (4, 0)}
+    recent = {r["sku_id"]: (r["total_available"], r["total_reserved"]) for r in asof_stock_position(stock, d, 2).collect()}
+    assert recent == {"S1": (7, 1)}
