@@ -26,7 +26,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 from restock.operators.exceptions import UNKNOWN_SKU, demand_spikes
 from restock.schemas import ORDER_JSON
 from restock.settings import SPIKE_FACTOR, path_exists
-from restock.sources.lake import _with_date
+from restock.sources.lake import with_date_column
 
 TOTALS = "totals"
 SPIKE_ALERTS = "spike_alerts"
@@ -56,7 +56,7 @@ def order_feed_stream(spark: SparkSession, feed_root: str, files_per_batch: int
     ``orders_date``.  A malformed line stops the stream instead of passing
     as a line with NULL fields.
     """
-    schema = _with_date(ORDER_JSON, "orders_date")
+    schema = with_date_column(ORDER_JSON, "orders_date")
     raw = (
         spark.readStream.schema(schema)
         .option("mode", "FAILFAST")
