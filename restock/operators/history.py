@@ -224,23 +224,53 @@ def products_without_supplier(products: DataFrame, order_lines: DataFrame, d: dt
     )
 
 
-def warehouse_sku_grid(warehouses: DataFrame, products: DataFrame, stock: DataFrame, d: dt.date) -> DataFrame:
+# Warehouse ids one product row may carry as an array in the grid below.
+GRID_BLOCK = 10_000
+
+
+def warehouse_sku_grid(
+    warehouses: DataFrame, products: DataFrame, stock: DataFrame, d: dt.date, block: int = GRID_BLOCK
+) -> DataFrame:
     """Every warehouse paired with every product, flagging the pairs with a snapshot on d.
 
-    The grid itself is the result.  The warehouse ids are gathered into one
-    array by a scalar subquery (the caller checks that the list is small), and
-    each product row explodes it, so the pairing is a narrow projection over
-    the product list rather than a Cartesian join.
+    The grid itself is the result.  Up to ``block`` warehouses, their ids are
+    gathered into one array by a scalar subquery and each product row
+    explodes it: a narrow projection over the product list.  Beyond that the
+    pairing is spread over a two-dimensional hash grid (see ``_spread_pairs``)
+    so that no task, array or broadcast holds more than about ``block``
+    warehouses, whatever their number.
     """
-    sites = warehouses.select(F.sort_array(F.collect_set("warehouse_id"))).scalar()
+    site_ids = warehouses.select("warehouse_id").distinct()
     skus = products.select("sku_id").distinct()
+    n_sites = site_ids.limit(block + 1).count()
+    if n_sites <= block:
+        sites = site_ids.select(F.sort_array(F.collect_list("warehouse_id"))).scalar()
+        grid = skus.select(F.explode(sites).alias("warehouse_id"), "sku_id")
+    else:
+        grid = _spread_pairs(site_ids, skus, -(-site_ids.count() // block))
     seen = stock_of_day(stock, d).select("warehouse_id", "sku_id").distinct().withColumn("seen", F.lit(True))
-    grid = skus.select(F.explode(sites).alias("warehouse_id"), "sku_id")
     return grid.join(seen, ["warehouse_id", "sku_id"], "left").select(
         "warehouse_id", "sku_id", F.coalesce(F.col("seen"), F.lit(False)).alias("has_snapshot")
     )
 
 
+def _spread_pairs(site_ids: DataFrame, skus: DataFrame, n: int) -> DataFrame:
+    """All (warehouse_id, sku_id) pairs as an equi-join over an n × n hash grid.
+
+    Each warehouse hashes to a column of the grid and is copied to every row;
+    each SKU hashes to a row and is copied to every column.  Joining on the
+    cell gives every pair exactly once, and each cell pairs about 1/n of the
+    warehouses with 1/n of the SKUs, so the work is split evenly across n²
+    join keys instead of landing on one task.
+    """
+    cells = F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    w = site_ids.select(
+        "warehouse_id", F.pmod(F.xxhash64("warehouse_id"), F.lit(n)).alias("col"), cells.alias("row")
+    )
+    s = skus.select("sku_id", F.pmod(F.xxhash64("sku_id"), F.lit(n)).alias("row"), cells.alias("col"))
+    return w.join(s, ["row", "col"]).select("warehouse_id", "sku_id")
+
+
 def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """Row count of each table and whether it holds any data."""
     parts = [

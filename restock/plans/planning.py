@@ -15,9 +15,6 @@ from restock.operators import demand, exceptions, forecast, history, master, rol
 from restock.settings import HISTORY_END, HISTORY_START, as_date, history_dates, shared_dir
 from restock.tables import Tables
 
-# Warehouses are a fixed set of sites; the grid job refuses a list longer than this.
-MAX_GRID_WAREHOUSES = 10_000
-
 
 def _t(spark: SparkSession, folder: str) -> Tables:
     return Tables(spark, folder)
@@ -203,16 +200,8 @@ def top_skus_by_demand(spark: SparkSession, folder: str, d=None, k: int = 20) ->
 
 
 def warehouse_sku_grid(spark: SparkSession, folder: str, d=None) -> DataFrame:
-    """Every warehouse × product pair on d with its snapshot flag.
-
-    The warehouse list is counted first; it is broadcast only below
-    ``MAX_GRID_WAREHOUSES`` ids, so the array each product row carries is small.
-    """
+    """Every warehouse × product pair on d with its snapshot flag."""
     t = _t(spark, folder)
-    sites = t.warehouses.select("warehouse_id").distinct()
-    n_sites = sites.limit(MAX_GRID_WAREHOUSES + 1).count()
-    if n_sites > MAX_GRID_WAREHOUSES:
-        raise ValueError(f"more than {MAX_GRID_WAREHOUSES} warehouses; the grid would not fit one array per product")
     return history.warehouse_sku_grid(t.warehouses, t.products, t.stock, as_date(d))
 
 
