@@ -19,8 +19,11 @@ import io
 import math
 import os
 import re
+import string
 import zlib
+from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,10 +35,13 @@ from restock.llm.storage import written
 # Bytes of text whose ids go to one shard, about.
 SHARD_TEXT_BYTES = 64 << 20
 # Distinct words whose ids a task keeps; the store starts afresh when full.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 800_000
 MAGIC = b"IDSHARD1"
 # A single space before a visible character always starts a new pre-token of byte-level BPE.
 WORD_START = re.compile(r"(?= \S)")
+WIDE_SPACE = re.compile(r" (?!\S)")
+# A line break alone between visible characters is a pre-token of its own.
+LINE_BREAK = re.compile(r"(?<=\S)(\n)(?=\S)")
 DOCUMENT_FIELDS = "shard string, doc_id long, position long, n_tokens long, ids_crc32 long"
 
 
@@ -146,32 +152,61 @@ class Shard:
 
 # --- encoding -----------------------------------------------------------------
 
-class WordEncoder:
+class WordEncoder(dict):
     """Encodes texts with a byte-level BPE tokenizer, each distinct word once.
 
-    Splitting before single spaces never divides a pre-token, so the ids are
-    those of the tokenizer over the whole text.
+    The texts are cut only where the tokenizer itself always starts a new
+    pre-token, so the ids are those of the tokenizer over the whole text.
+    As a mapping it holds the ids of words with the space before them.
     """
 
     def __init__(self, tokenizer_json: str, width: int):
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
-        self.kind = f"<u{width}"
-        self.kept: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> bytes:
-        words = WORD_START.split(text)
-        kept = self.kept
-        if new := [w for w in set(words) if w not in kept]:
-            if len(kept) > KEPT_WORDS:
-                kept.clear()
-                new = list(set(words))
-            for word, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                kept[word] = np.array(e.ids, self.kind).tobytes()
-        return b"".join(map(kept.__getitem__, words))
+        self.kind = "H" if width == 2 else "I"
+        self.tails: dict[str, bytes] = {}
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, as bytes."""
+        split = []
+        for text in texts:
+            if WIDE_SPACE.search(text):
+                first, *words = WORD_START.split(text)
+                split.append((first, [w[1:] for w in words]))
+            else:
+                first, *words = text.split(" ")
+                split.append((first, words))
+        if len(self) + len(self.tails) > KEPT_WORDS:
+            self.clear()
+            self.tails.clear()
+        new = {word: word_parts(word) for word in set(chain.from_iterable(words for _, words in split)) if word not in self}
+        self.update(self.ids({stem for stem, *_ in new.values() if stem not in self}, " "))
+        self.tails.update(self.ids({tail for _, *tails in new.values() for tail in tails if tail not in self.tails}))
+        for word, (stem, *tails) in new.items():
+            if tails:
+                self[word] = self[stem] + b"".join(map(self.tails.__getitem__, tails))
+        starts = self.ids({first for first, _ in split})
+        return [starts[first] + b"".join(map(self.__getitem__, words)) for first, words in split]
+
+    def ids(self, pieces: set[str], before: str = "") -> dict[str, bytes]:
+        found = self.tokenizer.encode_batch_fast([before + p for p in pieces], add_special_tokens=False)
+        return {p: array(self.kind, e.ids).tobytes() for p, e in zip(pieces, found, strict=True)}
+
+
+def word_parts(word: str) -> list[str]:
+    """Cut a word at single line breaks and before closing punctuation: the parts recur far more often."""
+    parts = []
+    for piece in LINE_BREAK.split(word) if "\n" in word else (word,):
+        stem = piece.rstrip(string.punctuation)
+        if stem != piece and stem[-1:].isalnum():
+            parts += [stem, piece[len(stem) :]]
+        else:
+            parts.append(piece)
+    return parts
 
 
 def id_width(tokenizer_json: str) -> int:
@@ -200,7 +235,7 @@ def write_shards(docs: DataFrame, tokenizer_json: str, end_id: int, folder: str,
             texts = batch.column("text")
             keys += batch.column("doc_id").to_pylist()
             for start in range(0, len(texts), 256):
-                ids = [encoder.encode(t.as_py()) for t in texts[start : start + 256]]
+                ids = encoder.encode(texts[start : start + 256].to_pylist())
                 counts += [len(x) // width + 1 for x in ids]
                 yield pa.RecordBatch.from_arrays([pa.array(ids, pa.binary())], ["ids"])
         block = index_block(keys, counts)
