@@ -7,7 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from restock.llm import token_shards
+from restock.llm import simhash, token_shards
 from restock.settings import run_folder
 
 END_ID = 2
@@ -23,3 +23,8 @@ def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     tokenizer_json = tokenizer_file("byte_bpe_50k.json").read_text(encoding="utf-8")
     return token_shards.document_token_index(docs, tokenizer_json, END_ID, run_folder(spark, "token-shards"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its SimHash fingerprint and the group of near copies it belongs to."""
+    return simhash.near_duplicate_groups(spark.read.parquet(f"{folder}/documents.parquet"))
