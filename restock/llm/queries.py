@@ -6,8 +6,10 @@ import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from restock.llm import simhash, token_shards
+from restock.llm import license_scan, piece_codec, simhash, token_counts, token_shards
+from restock.llm.pieces import PieceVocabulary
 from restock.settings import run_folder
 
 END_ID = 2
@@ -18,6 +20,10 @@ def tokenizer_file(name: str) -> Path:
     return Path(os.environ["TOKENIZER_DIR"], name)
 
 
+def piece_vocabulary() -> PieceVocabulary:
+    return PieceVocabulary.load(tokenizer_file("piece_bpe_32k.model").read_bytes())
+
+
 def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Token shards of all documents, read back by key."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
@@ -28,3 +34,23 @@ def token_ids(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its SimHash fingerprint and the group of near copies it belongs to."""
     return simhash.near_duplicate_groups(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """Piece ids of every document, and whether decoding them gives the text back."""
+    vocabulary = piece_vocabulary()
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    decoded = piece_codec.with_decoded_text(piece_codec.with_piece_ids(docs, vocabulary), vocabulary)
+    return decoded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), (F.coalesce("text", F.lit("")) == F.col("decoded_text")).alias("round_trip"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases and template spans in every document."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    return license_scan.with_license_scan(docs).select("doc_id", "license_scan.*")
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Words and vocabulary pieces of every document."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    return token_counts.with_token_counts(docs, piece_vocabulary()).select("doc_id", "token_counts.*")
