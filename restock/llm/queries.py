@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from restock.llm import license_scan, piece_codec, simhash, token_counts, token_shards
+from restock.llm import license_scan, piece_codec, quality_rules, simhash, token_counts, token_shards
 from restock.llm.pieces import PieceVocabulary
 from restock.settings import run_folder
 
@@ -54,3 +54,10 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Words and vocabulary pieces of every document."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     return token_counts.with_token_counts(docs, piece_vocabulary()).select("doc_id", "token_counts.*")
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The measures of every document and whether the quality rules keep it."""
+    judged = quality_rules.quality_verdicts(spark.read.parquet(f"{folder}/documents.parquet"))
+    counts = [F.col("measures")[c].alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
+    return judged.select("doc_id", *counts, "base_failed", "kept")
