@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from restock.llm import license_scan, piece_codec, quality_rules, simhash, token_counts, token_shards
+from restock.llm import decontamination, license_scan, piece_codec, quality_rules, simhash, token_counts, token_shards
 from restock.llm.pieces import PieceVocabulary
 from restock.settings import run_folder
 
@@ -61,3 +61,11 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     judged = quality_rules.quality_verdicts(spark.read.parquet(f"{folder}/documents.parquet"))
     counts = [F.col("measures")[c].alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
     return judged.select("doc_id", *counts, "base_failed", "kept")
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document stands in benchmark items, and in which."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    found = decontamination.find_passages(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    digest = F.sha2(F.array_join("items", ","), 256).alias("items_sha256")
+    return found.select("row.doc_id", "n_words", "n_hit", "n_items", digest, (F.col("n_hit") > 0).alias("contaminated"))
