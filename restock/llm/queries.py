@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from restock.llm import decontamination, license_scan, piece_codec, quality_rules, simhash, token_counts, token_shards
+from restock.llm import decontamination, license_scan, pairwise_quality, piece_codec, quality_rules, simhash, token_counts, token_shards
 from restock.llm.pieces import PieceVocabulary
 from restock.settings import run_folder
 
@@ -69,3 +69,14 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     found = decontamination.find_passages(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
     digest = F.sha2(F.array_join("items", ","), 256).alias("items_sha256")
     return found.select("row.doc_id", "n_words", "n_hit", "n_items", digest, (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A learned quality score for every document; every fifth id is held out of the fit."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = pairwise_quality.fit_model(docs, labels.filter(~held_out))
+    scored = pairwise_quality.with_quality_score(docs, model)
+    score = F.col("quality_score")
+    return scored.select("doc_id", held_out.alias("held_out"), score.alias("score"), (score >= pairwise_quality.CUT).cast("int").alias("predicted"))
