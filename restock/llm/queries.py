@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from restock.llm import decontamination, license_scan, pairwise_quality, piece_codec, quality_rules, simhash, token_counts, token_shards
+from restock.llm import decontamination, lattice_lm, license_scan, pairwise_quality, piece_codec, quality_rules, simhash, token_counts, token_shards, warc
 from restock.llm.pieces import PieceVocabulary
 from restock.settings import run_folder
 
@@ -80,3 +80,18 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = pairwise_quality.with_quality_score(docs, model)
     score = F.col("quality_score")
     return scored.select("doc_id", held_out.alias("held_out"), score.alias("score"), (score >= pairwise_quality.CUT).cast("int").alias("predicted"))
+
+
+def model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The log probability of every document; every seventh id or so is held out of the counts."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    held_out = "crc32(cast(doc_id as string)) % 7 = 2"
+    scored = lattice_lm.document_scores(docs, f"not {held_out}", piece_vocabulary())
+    return scored.select("doc_id", F.expr(held_out).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """WARC archives of all pages, read back with every payload checked."""
+    archives = run_folder(spark, "archives")
+    warc.write_archives(warc.payload_chunks(spark.read.parquet(f"{folder}/pages.parquet")), archives)
+    return warc.archived_pages(spark, archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
