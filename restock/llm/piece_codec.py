@@ -1,18 +1,20 @@
 """Encoding texts to SentencePiece ids by the best path through a lattice, and decoding them.
 
-The lattice of a word has an edge for each substring, up to the longest piece,
-that the piece table holds, and one edge of byte pieces for a character that no
-piece covers.  The best path is folded from left to right over the edges grouped
-by their end.  Each distinct word of a task is solved once.  Nothing is
-shuffled: a join of all word occurrences to a segmented word table would move
-several times the text.
+The lattice of a word has an edge for each substring that the piece table
+holds, and one edge of byte pieces for a character that is no piece.  The best
+path is folded from left to right over the edges grouped by their end.  A task
+solves each distinct word once, in sorted order, so that words share the work
+on a common beginning.  Nothing is shuffled: a join of all word occurrences to
+a segmented word table would move several times the text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import chain
+import os
+from array import array
+from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,62 +23,72 @@ from restock.llm.pieces import SPACE, PieceVocabulary, pre_tokens
 
 # Distinct words whose ids a task keeps; the store starts afresh when full.
 KEPT_WORDS = 500_000
+# Texts whose words are solved together: as many as make up this many characters.
+TOGETHER = 1 << 22
+# Stands for a visible space mark inside a text, which goes by its bytes; no word is empty.
+MARK = ""
 
 
-class PieceCodec(dict):
-    """Encodes and decodes with one vocabulary; as a mapping it holds the ids of pre-tokens."""
+def lattice_words(text: str) -> list[str]:
+    """The words of a text that have a lattice each, in order."""
+    first, *others = text.split(SPACE)
+    words = pre_tokens(first)
+    for part in others:
+        words.append(MARK)
+        if part:  # no space is put before a later part
+            head, *rest = pre_tokens(part)
+            words += [head[1:], *rest] if len(head) > 1 else rest
+    return words
+
+
+class PieceEncoder(dict):
+    """Encodes with one vocabulary; as a mapping it holds the ids of words, as bytes."""
 
     def __init__(self, vocabulary: PieceVocabulary):
         super().__init__()
         self.vocabulary = vocabulary
-        self.spelled = {i: piece.replace(SPACE, " ").encode() for piece, (i, _) in vocabulary.pieces.items()}
-        self.spelled.update({i: bytes([b]) for b, i in enumerate(vocabulary.byte_ids)})
-
-    def __missing__(self, word: str) -> list[int]:
-        if len(self) >= KEPT_WORDS:
+        # Every piece with its log probability and id; mere ends of pieces lead on but are no edges.
+        self.edges = {piece[n:]: (float("-inf"), None) for piece in vocabulary.pieces for n in range(1, len(piece))}
+        self.edges.update({piece: (log, [i]) for piece, (i, log) in vocabulary.pieces.items()})
+
+    def solve(self, words: Iterable[str]) -> None:
+        """Store the most probable segmentation of each word; of equals, the one whose last piece is longest."""
+        edges, byte_ids, byte_log = self.edges.get, self.vocabulary.byte_ids, self.vocabulary.byte_log
+        scores: list[float] = [0.0]
+        back: list[tuple[int, list[int]]] = [(0, [])]
+        before = ""
+        for word in sorted(words):
+            shared = len(os.path.commonprefix((before, word)))
+            del scores[shared + 1 :], back[shared + 1 :]
+            for end in range(shared + 1, len(word) + 1):
+                start = end - 1
+                top, at, edge = float("-inf"), (start, []), edges(word[start])
+                if not (edge and edge[1]):
+                    spelled = word[start].encode()
+                    top, at = scores[start] + byte_log * len(spelled), (start, [byte_ids[b] for b in spelled])
+                while edge:
+                    if edge[1] and scores[start] + edge[0] >= top:
+                        top, at = scores[start] + edge[0], (start, edge[1])
+                    start -= 1
+                    edge = edges(word[start:end]) if start >= 0 else None
+                scores.append(top)
+                back.append(at)
+            before, end, path = word, len(word), array("i")
+            while end:
+                end, ids = back[end]
+                path.extend(reversed(ids))
+            path.reverse()
+            self[word] = path.tobytes()
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text."""
+        split = list(map(lattice_words, texts))
+        distinct = set().union(*split)
+        if len(self) + len(distinct) > KEPT_WORDS:
             self.clear()
-        self[word] = found = self.best_path(word)
-        return found
-
-    def best_path(self, word: str) -> list[int]:
-        """Ids of the most probable segmentation; of equals, the one whose last piece is longest."""
-        v = self.vocabulary
-        table, longest = v.pieces, v.longest
-        best: list[tuple[float, int, list[int]]] = [(0.0, 0, [])]
-        for end in range(1, len(word) + 1):
-            top, at, ids = float("-inf"), 0, []
-            for start in range(max(0, end - longest), end):
-                edge = table.get(word[start:end])
-                if edge and best[start][0] + edge[1] > top:
-                    top, at, ids = best[start][0] + edge[1], start, [edge[0]]
-            if word[end - 1] not in table:
-                spelled = word[end - 1].encode()
-                score = best[end - 1][0] + v.byte_log * len(spelled)
-                if score > top:
-                    top, at, ids = score, end - 1, [v.byte_ids[b] for b in spelled]
-            best.append((top, at, ids))
-        path, end = [], len(word)
-        while end:
-            _, start, ids = best[end]
-            path.append(ids)
-            end = start
-        return list(chain.from_iterable(reversed(path)))
-
-    def encode(self, text: str) -> list[int]:
-        """Ids of a text.  The visible space mark inside a text goes by its bytes, so decoding is exact."""
-        first, *others = text.split(SPACE)
-        ids = list(chain.from_iterable(map(self.__getitem__, pre_tokens(first))))
-        for part in others:
-            ids += [self.vocabulary.byte_ids[b] for b in SPACE.encode()]
-            # No space is put before a later part.
-            if part:
-                head, *rest = pre_tokens(part)
-                ids += chain(self[head[1:]] if len(head) > 1 else [], *map(self.__getitem__, rest))
-        return ids
-
-    def decode(self, ids: list[int]) -> str:
-        """The text of ids that ``encode`` gave."""
-        return b"".join(map(self.spelled.__getitem__, ids)).decode()[1:]
+        self[MARK] = array("i", [self.vocabulary.byte_ids[b] for b in SPACE.encode()]).tobytes()
+        self.solve(distinct.difference(self))
+        return [np.frombuffer(b"".join(map(self.__getitem__, words)), np.intc) for words in split]
 
 
 def with_piece_ids(docs: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
@@ -85,21 +97,41 @@ def with_piece_ids(docs: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
 
     @F.pandas_udf("array<int>")
     def piece_ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = PieceCodec(held.value)
+        encoder = PieceEncoder(held.value)
         for texts in batches:
-            yield pd.Series([codec.encode(t or "") for t in texts], dtype=object)
+            found: list[np.ndarray] = []
+            part: list[str] = []
+            size = 0
+            for text in texts:
+                part.append(text or "")
+                size += len(part[-1])
+                if size >= TOGETHER:
+                    found += encoder.encode(part)
+                    part, size = [], 0
+            found += encoder.encode(part)
+            yield pd.Series(found, dtype=object)
 
     return docs.withColumn("piece_ids", piece_ids("text"))
 
 
+def piece_spellings(vocabulary: PieceVocabulary) -> list[bytes]:
+    """What each id stands for in a text."""
+    spelled = {i: piece.replace(SPACE, " ").encode() for piece, (i, _) in vocabulary.pieces.items()}
+    spelled |= {i: bytes([b]) for b, i in enumerate(vocabulary.byte_ids)}
+    return [spelled.get(i, b"") for i in range(max(spelled) + 1)]
+
+
+def decode(ids: np.ndarray, spellings: list[bytes]) -> str:
+    """The text of ids that ``encode`` gave."""
+    return b"".join(map(spellings.__getitem__, ids.tolist())).decode()[1:]
+
+
 def with_decoded_text(encoded: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
     """``encoded`` with ``decoded_text``, the text of its ``piece_ids``; null stays null."""
-    held = encoded.sparkSession.sparkContext.broadcast(vocabulary)
+    held = encoded.sparkSession.sparkContext.broadcast(piece_spellings(vocabulary))
 
     @F.pandas_udf("string")
-    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = PieceCodec(held.value)
-        for lists in batches:
-            yield pd.Series([None if ids is None else codec.decode(ids) for ids in lists], dtype=object)
+    def decoded(lists: pd.Series) -> pd.Series:
+        return pd.Series([None if ids is None else decode(ids, held.value) for ids in lists], dtype=object)
 
     return encoded.withColumn("decoded_text", decoded("piece_ids"))

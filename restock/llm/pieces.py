@@ -12,8 +12,10 @@ import re
 from dataclasses import dataclass, field
 
 SPACE = "▁"
-# Runs of spaces lead the word after them; a line break stands alone.  No piece reaches over these cuts.
-PRE_TOKENS = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
+LATIN = "0-9A-Za-zÀ-ɏ"
+# Runs of Latin letters and digits, or of other characters, led by the spaces before them; a line break stands alone.
+# No piece reaches over these cuts.
+PRE_TOKENS = re.compile(f"{SPACE}*(?:[{LATIN}]+|[^{SPACE}\n{LATIN}]+)|{SPACE}+|\n")
 
 
 @dataclass
@@ -40,7 +42,7 @@ class PieceVocabulary:
         if len(byte_ids) != 256:
             raise ValueError("the vocabulary has no pieces for single bytes")
         if any(m != p.piece for _, p in normal for m in [PRE_TOKENS.match(p.piece)[0]]):
-            raise ValueError("the vocabulary has pieces that reach over a word start or line break")
+            raise ValueError("the vocabulary has pieces that reach over the end of a pre-token")
         ranked = proto.trainer_spec.model_type == proto.trainer_spec.BPE
         logs = {i: -math.log(1 - p.score) if ranked else p.score for i, p in normal}
         rare = -math.log(len(normal) + 1) if ranked else min(logs.values()) - 10

@@ -58,13 +58,13 @@ def text_counts(texts: list[str], vocabulary: PieceVocabulary) -> list[tuple[int
 
 
 def with_token_counts(docs: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
-    """``docs`` with ``token_counts``: a struct of n_words and n_tokens (long) for every whole text.
+    """``docs`` with ``token_counts``: a struct of n_pre_tokens and n_tokens (long) for every whole text.
 
     Null and empty texts have the one token of the leading space.
     """
     held = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    @F.pandas_udf("n_words long, n_tokens long")
+    @F.pandas_udf("n_pre_tokens long, n_tokens long")
     def token_counts(texts: pd.Series) -> pd.DataFrame:
         found: list[tuple[int, int]] = []
         part: list[str] = []
@@ -76,6 +76,6 @@ def with_token_counts(docs: DataFrame, vocabulary: PieceVocabulary) -> DataFrame
                 found += text_counts(part, held.value)
                 part, size = [], 0
         found += text_counts(part, held.value)
-        return pd.DataFrame(found, columns=["n_words", "n_tokens"])
+        return pd.DataFrame(found, columns=["n_pre_tokens", "n_tokens"])
 
     return docs.withColumn("token_counts", token_counts("text"))

@@ -8,7 +8,7 @@ import pytest
 import sentencepiece
 from sentencepiece import sentencepiece_model_pb2 as pb
 
-from restock.llm.piece_codec import PieceCodec, with_decoded_text, with_piece_ids
+from restock.llm.piece_codec import PieceEncoder, decode, piece_spellings, with_decoded_text, with_piece_ids
 from restock.llm.pieces import PieceVocabulary
 from restock.llm.token_counts import with_token_counts
 
@@ -33,12 +33,12 @@ def test_best_path_is_the_librarys(model):
         if p.piece in vocabulary.pieces:
             p.score = vocabulary.pieces[p.piece][1]
     library = sentencepiece.SentencePieceProcessor(model_proto=proto.SerializeToString())
-    codec = PieceCodec(vocabulary)
+    encoder, spellings = PieceEncoder(vocabulary), piece_spellings(vocabulary)
     score = {i: s for i, s in vocabulary.pieces.values()}
     for text in ["The quick brown fox jumps over the lazy dog.", "internationalisation unquestionably", "erorwhed thntingon", "Straße über"]:
-        ours, theirs = codec.encode(text), library.encode(text)
+        [ours], theirs = encoder.encode([text]), library.encode(text)
         assert sum(score[i] for i in ours) == pytest.approx(sum(score[i] for i in theirs), abs=1e-3)
-        assert codec.decode(ours) == library.decode(theirs) == text
+        assert decode(ours, spellings) == library.decode(theirs) == text
 
 
 def test_round_trip_and_counts(spark, model):
