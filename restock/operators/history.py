@@ -224,30 +224,16 @@ def products_without_supplier(products: DataFrame, order_lines: DataFrame, d: dt
     )
 
 
-# Warehouse ids one product row may carry as an array in the grid below.
-GRID_BLOCK = 10_000
+# Rows and columns of the hash grid that spreads the pairs of warehouses and products.
+GRID_SIDE = 16
 
 
-def warehouse_sku_grid(
-    warehouses: DataFrame, products: DataFrame, stock: DataFrame, d: dt.date, block: int = GRID_BLOCK
-) -> DataFrame:
+def warehouse_sku_grid(warehouses: DataFrame, products: DataFrame, stock: DataFrame, d: dt.date) -> DataFrame:
     """Every warehouse paired with every product, flagging the pairs with a snapshot on d.
 
-    The grid itself is the result.  Up to ``block`` warehouses, their ids are
-    gathered into one array by a scalar subquery and each product row
-    explodes it: a narrow projection over the product list.  Beyond that the
-    pairing is spread over a two-dimensional hash grid (see ``_spread_pairs``)
-    so that no task, array or broadcast holds more than about ``block``
-    warehouses, whatever their number.
+    The grid itself is the result; :func:`_spread_pairs` spreads the pairing evenly.
     """
-    site_ids = warehouses.select("warehouse_id").distinct()
-    skus = products.select("sku_id").distinct()
-    n_sites = site_ids.limit(block + 1).count()
-    if n_sites <= block:
-        sites = site_ids.select(F.sort_array(F.collect_list("warehouse_id"))).scalar()
-        grid = skus.select(F.explode(sites).alias("warehouse_id"), "sku_id")
-    else:
-        grid = _spread_pairs(site_ids, skus, -(-site_ids.count() // block))
+    grid = _spread_pairs(warehouses.select("warehouse_id").distinct(), products.select("sku_id").distinct(), GRID_SIDE)
     seen = stock_of_day(stock, d).select("warehouse_id", "sku_id").distinct().withColumn("seen", F.lit(True))
     return grid.join(seen, ["warehouse_id", "sku_id"], "left").select(
         "warehouse_id", "sku_id", F.coalesce(F.col("seen"), F.lit(False)).alias("has_snapshot")

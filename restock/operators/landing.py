@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 from collections.abc import Iterable
+from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -39,17 +40,26 @@ def _reject_constant(name: str):
     raise ValueError(f"not JSON: {name}")
 
 
+def _number(text: str) -> Decimal:
+    """The exact value of a JSON number; infinite where its exponent is beyond what a decimal holds."""
+    try:
+        return Decimal(text)
+    except ArithmeticError:
+        return Decimal("Infinity")
+
+
 def _whole_int(value) -> int | None:
     """The value as a 32-bit integer when it is a whole JSON number in range, else None."""
-    if isinstance(value, bool):
-        return None
-    if isinstance(value, int):
-        return value if INT32_MIN <= value <= INT32_MAX else None
-    if isinstance(value, float) and value.is_integer() and INT32_MIN <= value <= INT32_MAX:
+    if isinstance(value, Decimal) and INT32_MIN <= value <= INT32_MAX and value == value.to_integral_value():
         return int(value)
     return None
 
 
+def _storable(text: str | None) -> str | None:
+    """The text with halves of character pairs, which JSON escapes can name, replaced: no column can hold them."""
+    return text and text.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
+
+
 def check_line(text: str | None) -> tuple[str | None, str | None, str | None, int | None]:
     """Classify one landing line: ``(reason, order_id, sku_id, quantity)``.
 
@@ -63,8 +73,8 @@ def check_line(text: str | None) -> tuple[str | None, str | None, str | None, in
     if not text.strip():
         return ("blank", None, None, None)
     try:
-        obj = json.loads(text, parse_constant=_reject_constant)
-    except ValueError:
+        obj = json.loads(text, parse_constant=_reject_constant, parse_int=_number, parse_float=_number)
+    except (ValueError, RecursionError):  # nesting too deep for the parser is no order line
         return ("not_json", None, None, None)
     if not isinstance(obj, dict):
         return ("not_json", None, None, None)
@@ -79,7 +89,7 @@ def check_line(text: str | None) -> tuple[str | None, str | None, str | None, in
         qty = _whole_int(qty)
         if qty is None:
             return ("bad_quantity", None, None, None)
-    return (None, order_id, sku, qty)
+    return (None, _storable(order_id), _storable(sku), qty)
 
 
 @F.pandas_udf(LINE_CHECK)
@@ -143,30 +153,3 @@ def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
         "source_file", "line_no", F.col("c.reason").alias("reason"), "line"
     )
     return good, bad
-
-
-def landed_order_lines(landing_text: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parse the lines of the given landing files: ``(lines, quarantine)``."""
-    return split_checked(checked_file_lines(landing_text, files))
-
-
-ORDER_LAKE_COLUMNS = ["order_id", "sku_id", "quantity_ordered", "orders_date", "source_file"]
-
-
-def land_order_files(
-    order_lines: DataFrame, landing_text: DataFrame, dates: Iterable[dt.date] | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """The lake's order lines after landing: ``(lake lines of the touched dates, quarantine)``.
-
-    A landing file replaces the lake file of the same name; other lake files
-    of its date stay.  Only dates that received a file are returned (or the
-    given ``dates``, whether or not they received one).
-    """
-    files = landing_order_files(landing_text, dates)
-    good, bad = landed_order_lines(landing_text, files)
-    if dates is None:
-        touched = order_lines.join(files.select("orders_date").distinct(), "orders_date", "left_semi")
-    else:
-        touched = order_lines.where(F.col("orders_date").isin(sorted(set(dates))))
-    kept = touched.join(files.select(F.col("lake_file").alias("source_file")), "source_file", "left_anti")
-    return kept.select(*ORDER_LAKE_COLUMNS).unionByName(good.select(*ORDER_LAKE_COLUMNS)), bad

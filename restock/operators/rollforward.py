@@ -85,10 +85,14 @@ def roll_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             raw = np.maximum(need, 0)
             qty, qty_known = _order_quantity(raw, safety_known, moq, moq_known, pack)
             qty = np.where(qty_known, qty, 0)
-            due = t + np.maximum(lead, 0)
-            lands = due < n_days
+            # An order without lead time is there the same day; it is never open.
+            at_once = np.where(lead <= 0, qty, 0)
+            on_hand = on_hand + at_once
+            out["arriving_units"][:, t] += at_once
+            due = t + lead
+            lands = (lead > 0) & (due < n_days)
             arrivals[rows[lands], due[lands]] += qty[lands]
-            on_order = on_order + qty
+            on_order = on_order + qty - at_once
             out["on_order_units"][:, t] = on_order
             out["raw_demand"][:, t] = raw
             out["order_quantity"][:, t] = qty

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from restock.operators import demand, exceptions, forecast, history, master, rollforward
 from restock.settings import HISTORY_END, HISTORY_START, as_date, history_dates, shared_dir
@@ -42,8 +43,8 @@ def stock_position(spark: SparkSession, folder: str, d=None) -> DataFrame:
     return demand.stock_position(_t(spark, folder).stock, as_date(d))
 
 
-def asof_stock_position(spark: SparkSession, folder: str, d=None, lookback_days: int | None = None) -> DataFrame:
-    return demand.asof_stock_position(_t(spark, folder).stock, as_date(d), lookback_days)
+def asof_stock_position(spark: SparkSession, folder: str, d=None) -> DataFrame:
+    return demand.asof_stock_position(_t(spark, folder).stock, as_date(d))
 
 
 def asof_replenishment_plan(spark: SparkSession, folder: str, d=None) -> DataFrame:
@@ -262,12 +263,16 @@ def master_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def demand_forecast_next_day(spark: SparkSession, folder: str, target=None, history_start=None) -> DataFrame:
-    """Units each product is expected to sell on ``target`` (default: the run date), from the days before it."""
+    """Units each product is expected to sell on ``target`` (default: the run date), from the days before it.
+
+    The history starts on the first day of the order lines unless ``history_start`` is given.
+    """
     t = _t(spark, folder)
     shared_dir(spark)
-    return forecast.demand_forecast(
-        t.order_lines, t.products, as_date(target), as_date(history_start, HISTORY_START)
-    )
+    day = as_date(target)
+    first = as_date(history_start, None) or t.order_lines.agg(F.min("orders_date")).first()[0]
+    before = day - dt.timedelta(days=1)
+    return forecast.demand_forecast(t.order_lines, t.products, day, min(first or before, before))
 
 
 def multi_day_replenishment(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:

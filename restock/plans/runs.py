@@ -20,7 +20,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from restock.operators import demand, exceptions, landing, master
 from restock.schemas import PLAN, PLAN_COLUMNS, VIOLATIONS
-from restock.settings import as_date, history_dates, run_folder
+from restock.settings import as_date, history_dates, path_exists, run_folder
 from restock.sources import lake, order_lake
 from restock.tables import Tables
 
@@ -250,11 +250,30 @@ def daily_run(
     return run_totals(written, report, d)
 
 
+def _replace_plan_dates(plan: DataFrame, path: str, dates: list[dt.date]) -> None:
+    """Write the plan partitioned by ``run_date``; each of ``dates`` keeps rows of this write only.
+
+    A dynamic overwrite touches no date without rows, so dates of an earlier write are emptied first.
+    """
+    spark = plan.sparkSession
+    for d in dates:
+        if path_exists(spark, f"{path}/run_date={d}"):
+            spark.createDataFrame([], PLAN).write.mode("overwrite").parquet(f"{path}/run_date={d}")
+    # Spread each date over its suppliers, so no task writes a whole date.
+    (
+        plan.repartition("run_date", "supplier_id")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("run_date")
+        .parquet(path)
+    )
+
+
 def reprocess_dates(spark: SparkSession, folder: str, dates=None, out: str | None = None) -> DataFrame:
     """Recompute the plan of each listed date from the raw partitions, in one job.
 
-    The plan is written partitioned by ``run_date`` with a dynamic partition
-    overwrite, so each recomputed date replaces only its own output.  Dates
+    The plan is written partitioned by ``run_date``; each recomputed date
+    replaces only its own output, also where it now has no rows.  Dates
     whose stock holds invalid quantity text contribute no rows; they are
     written, with the reason, to ``out/failed_dates`` (replaced per run).
     Returns the plan rows of the listed dates as written.
@@ -264,14 +283,7 @@ def reprocess_dates(spark: SparkSession, folder: str, dates=None, out: str | Non
     t = Tables(spark, folder)
     demand.stock_day_failures(t.stock, ds).write.mode("overwrite").parquet(f"{root}/failed_dates")
     plan = demand.dated_plan(t.order_lines, t.stock, t.products, t.suppliers, ds)
-    # Spread each date over its suppliers, so no task writes a whole date.
-    (
-        plan.repartition("run_date", "supplier_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_date")
-        .parquet(f"{root}/plan")
-    )
+    _replace_plan_dates(plan, f"{root}/plan", ds)
     schema = StructType(PLAN.fields + [StructField("run_date", DateType(), True)])
     written = spark.read.schema(schema).parquet(f"{root}/plan")
     return written.where(F.col("run_date").isin(ds)).select(*PLAN_COLUMNS)
@@ -403,14 +415,7 @@ def archive_plan_history(spark: SparkSession, folder: str, root: str, dates: lis
     t = Tables(spark, folder)
     ds = dates or history_dates()
     plan = demand.dated_plan(t.order_lines, t.stock, t.products, t.suppliers, ds)
-    # Spread each date over its suppliers, so no task writes a whole date.
-    (
-        plan.repartition("run_date", "supplier_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_date")
-        .parquet(f"{root}/plan")
-    )
+    _replace_plan_dates(plan, f"{root}/plan", ds)
 
 
 def read_archived_orders(

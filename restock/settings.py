@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import os
-import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -44,8 +43,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for written tables and checkpoints.
 
     It is the checkpoint folder the session names (``spark.checkpoint.dir``
-    or ``SparkContext.setCheckpointDir``).  Only when none is set, as in a
-    local test session, a fresh folder is created and registered.
+    or ``SparkContext.setCheckpointDir``).  Only when none is set, a folder under
+    the session's warehouse, which executors share too, is registered.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
@@ -54,9 +53,9 @@ def shared_dir(spark: SparkSession) -> str:
     current = jsc.sc().getCheckpointDir()
     if current.isDefined():
         return str(current.get()).rstrip("/")
-    local = tempfile.mkdtemp(prefix="restock-")
-    log.warning("spark.checkpoint.dir is unset; using local folder %s", local)
-    spark.sparkContext.setCheckpointDir(local)
+    folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/work"
+    log.warning("spark.checkpoint.dir is unset; using %s", folder)
+    spark.sparkContext.setCheckpointDir(folder)
     return shared_dir(spark)
 
 

@@ -32,6 +32,8 @@ LANDED_SCHEMA = StructType(
         StructField("orders_date", DateType(), True),
     ]
 )
+# Older than any file stamp, so that a file counts however old its stamp is.
+MAX_FILE_AGE = "100000d"
 # The landing path of a file: its last three folders below the zone root.
 LANDING_PATH = r"(landing/orders/[^/]+/[^/]+)$"
 
@@ -48,7 +50,7 @@ def landing_file_stream(spark: SparkSession, orders_root: str, files_per_batch:
         .option("pathGlobFilter", "*.jsonl")
         .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", files_per_batch)
-        .option("maxFileAge", "3650d")
+        .option("maxFileAge", MAX_FILE_AGE)
         .load(orders_root)
     )
     return files.select(

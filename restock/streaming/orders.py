@@ -48,6 +48,10 @@ EXCEPTIONS_BY_DAY = StructType(
 )
 
 
+# Older than any file stamp, so that a file counts however old its stamp is.
+MAX_FILE_AGE = "100000d"
+
+
 def order_feed_stream(spark: SparkSession, feed_root: str, files_per_batch: int = 1000) -> DataFrame:
     """The raw orders feed under ``feed_root`` as a stream of order lines.
 
@@ -61,7 +65,7 @@ def order_feed_stream(spark: SparkSession, feed_root: str, files_per_batch: int
         spark.readStream.schema(schema)
         .option("mode", "FAILFAST")
         .option("maxFilesPerTrigger", files_per_batch)
-        .option("maxFileAge", "3650d")
+        .option("maxFileAge", MAX_FILE_AGE)
         .json(feed_root)
     )
     return raw.select(

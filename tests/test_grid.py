@@ -1,4 +1,4 @@
-"""The warehouse × product grid gives every pair exactly once on both of its paths."""
+"""The warehouse × product grid gives every pair exactly once."""
 
 from __future__ import annotations
 
@@ -39,12 +39,6 @@ def _rows(df):
     return sorted((r.warehouse_id, r.sku_id, r.has_snapshot) for r in df.collect())
 
 
-def test_grid_with_one_array_per_product(spark):
+def test_grid(spark):
     w, p, s = _inputs(spark)
     assert _rows(history.warehouse_sku_grid(w, p, s, DAY)) == _expected()
-
-
-def test_grid_spread_over_hash_cells(spark):
-    w, p, s = _inputs(spark)
-    # a block of 2 forces the hash-grid path with 4 × 4 cells for 7 warehouses
-    assert _rows(history.warehouse_sku_grid(w, p, s, DAY, block=2)) == _expected()

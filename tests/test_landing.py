@@ -7,7 +7,7 @@ import json
 import duckdb
 import pytest
 
-from restock.operators.landing import check_line
+from restock.operators.landing import check_line, landing_line_errors
 from restock.plans import lake
 
 # Made-up landing lines and the reason each must get (None: readable).
@@ -34,6 +34,11 @@ CASES = [
     ('{"quantity_ordered": true}', "bad_quantity"),
     ('{"quantity_ordered": NaN}', "not_json"),
     ('{"extra": 1}', None),
+    ('{"order_id": "\\ud800"}', None),
+    ("[" * 200_000, "not_json"),
+    ('{"quantity_ordered": 10.00000000000000000001}', "bad_quantity"),
+    ('{"quantity_ordered": 1' + "0" * 5000 + "}", "bad_quantity"),
+    ('{"quantity_ordered": 1e99999999999999999999}', "bad_quantity"),
 ]
 
 
@@ -76,3 +81,9 @@ def test_landing_errors_match_plain_check(spark, data_root, folder):
     want = sorted((f, n, r, t) for f, n, t in rows if (r := _plain_reason(t)) is not None)
     got = sorted(tuple(r) for r in lake.landing_line_errors(spark, path).collect())
     assert got == want
+
+
+def test_stated_cases_as_a_job(spark):
+    text = spark.createDataFrame([("f", i, line) for i, (line, _) in enumerate(CASES)], "source_file string, line_no int, line string")
+    got = {r.line_no: r.reason for r in landing_line_errors(text).collect()}
+    assert got == {i: reason for i, (_, reason) in enumerate(CASES) if reason not in (None, "blank")}

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from restock.plans import planning, runs
 from restock.settings import date_range, run_folder
@@ -40,3 +41,21 @@ def test_rerun_of_one_date_replaces_only_that_date(spark, data_root):
     assert _bag(runs.reprocess_dates(spark, path, DATES[1:2], out=out)) == _bag(planning.replenishment_plan(spark, path, DATES[1]))
     again = spark.read.parquet(f"{out}/plan")
     assert again.count() == len(everything)
+
+
+def test_rerun_with_bad_stock_leaves_no_rows_of_the_date(spark, data_root, tmp_path):
+    day = DATES[0]
+    source = f"{data_root}/sf0.001"
+    for name in ("pos_order_lines", "product_master", "supplier_master"):
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    stock = spark.read.parquet(f"{source}/stock_snapshots.parquet")
+    target = f"{tmp_path}/stock_snapshots.parquet"
+    stock.write.parquet(target)
+    out = run_folder(spark, "reprocess_bad_stock")
+    assert runs.reprocess_dates(spark, str(tmp_path), [day, DATES[1]], out=out).count() > 0
+    others = spark.read.parquet(f"{out}/plan").where(F.col("run_date") != F.lit(day)).count()
+    # Stock text made up for the test: every quantity of the day is unreadable.
+    bad = F.when(F.col("stock_date") == F.lit(day), F.lit("n/a")).otherwise(F.col("available_quantity"))
+    stock.withColumn("available_quantity", bad).write.mode("overwrite").parquet(target)
+    assert runs.reprocess_dates(spark, str(tmp_path), [day], out=out).count() == 0
+    assert spark.read.parquet(f"{out}/plan").count() == others

@@ -106,6 +106,21 @@ def test_rolled_plan_matches_simulation(spark):
     assert any(r.order_quantity for r in got)
 
 
+def test_same_day_delivery(spark):
+    # Worked out by hand: 10 in stock, 4 sold a day, safety stock 20, packs of 5, no lead time.
+    # Day 1 needs 4 + 20 - 10 = 14, orders 15 and closes at 21; day 2 needs 3, orders 5 and closes at 22.
+    suppliers = spark.createDataFrame([("S", "s", None, 0)], "supplier_id string, supplier_name string, contact_email string, lead_time_days int")
+    products = spark.createDataFrame(
+        [("A", "a", None, "S", 5, 0, None, 20)],
+        "sku_id string, product_name string, category string, supplier_id string, pack_size int, "
+        "min_order_qty int, unit_price decimal(10,2), safety_stock int",
+    )
+    stock = spark.createDataFrame([("W", "A", "10", "0", DAYS[0])], "warehouse_id string, sku_id string, available_quantity string, reserved_quantity string, stock_date date")
+    lines = spark.createDataFrame([("A", 4, d) for d in DAYS[:2]], "sku_id string, quantity_ordered int, orders_date date")
+    rows = multi_day_replenishment(lines, stock, products, suppliers, DAYS[0], DAYS[1]).orderBy("run_date").collect()
+    assert [(r.raw_demand, r.order_quantity, r.on_order_units, r.closing_stock) for r in rows] == [(14, 15, 0, 21), (3, 5, 0, 22)]
+
+
 def test_first_day_orders_equal_the_plan(spark, data_root):
     folder = f"{data_root}/sf0.01"
     rolled = planning.multi_day_replenishment(spark, folder, START, END)
