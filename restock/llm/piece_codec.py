@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from restock.llm.pieces import SPACE, PieceVocabulary, pre_tokens
 
 # Distinct words whose ids a task keeps; the store starts afresh when full.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 300_000
 # Texts whose words are solved together: as many as make up this many characters.
-TOGETHER = 1 << 22
+TOGETHER = 1 << 20
 # Stands for a visible space mark inside a text, which goes by its bytes; no word is empty.
 MARK = ""
 
@@ -99,17 +99,15 @@ def with_piece_ids(docs: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
     def piece_ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = PieceEncoder(held.value)
         for texts in batches:
-            found: list[np.ndarray] = []
             part: list[str] = []
             size = 0
             for text in texts:
                 part.append(text or "")
                 size += len(part[-1])
                 if size >= TOGETHER:
-                    found += encoder.encode(part)
+                    yield pd.Series(encoder.encode(part), dtype=object)
                     part, size = [], 0
-            found += encoder.encode(part)
-            yield pd.Series(found, dtype=object)
+            yield pd.Series(encoder.encode(part), dtype=object)
 
     return docs.withColumn("piece_ids", piece_ids("text"))
 
