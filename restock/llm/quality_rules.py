@@ -4,7 +4,8 @@ Fixed rules come first (too few words, mostly repeated passages).  The others
 compare a document with its peers: per language and source, mergeable quantile
 sketches hold how each measure is spread, and a document far above the upper
 quartile of its group is rejected.  Small groups use the merged sketches of
-their language.  All of it is built-in column work.
+their language, and small languages those of the whole corpus, so every
+document has limits.  All of it is built-in column work.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 # A limit stands this many interquartile ranges above the upper quartile.
 SPREADS = 6.0
-# Documents that a group needs for limits of its own, and a language for any.
+# Documents that a group or a language needs for limits of its own.
 MIN_DOCUMENTS = 100
 # Sketch size; rank errors stay below a tenth of a percent.
 SKETCH_K = 4096
@@ -87,12 +88,13 @@ def group_limits(measured: DataFrame) -> DataFrame:
     values = measured.filter(~base_failed()).select("lang", "source", *[v.cast("double").alias(k) for k, v in _relative().items()])
     groups = written(values.groupBy("lang", "source").agg(F.count("*").alias("n"), *[F.kll_sketch_agg_double(k, F.lit(SKETCH_K)).alias(k) for k in MEASURES]), "group-sketches")
     langs = groups.groupBy(F.col("lang").alias("of")).agg(F.sum("n").alias("lang_n"), *[F.kll_merge_agg_double(k, F.lit(SKETCH_K)).alias(f"lang_{k}") for k in MEASURES])
-    both = groups.join(langs, groups["lang"].eqNullSafe(langs["of"]))
+    corpus = langs.agg(*[F.kll_merge_agg_double(f"lang_{k}", F.lit(SKETCH_K)).alias(f"corpus_{k}") for k in MEASURES])
+    both = groups.join(langs, groups["lang"].eqNullSafe(langs["of"])).crossJoin(corpus)
 
     def limit(k: str, least: float) -> Column:
-        sketch = F.when(F.col("n") >= MIN_DOCUMENTS, F.col(k)).otherwise(F.col(f"lang_{k}"))
+        sketch = F.when(F.col("n") >= MIN_DOCUMENTS, F.col(k)).when(F.col("lang_n") >= MIN_DOCUMENTS, F.col(f"lang_{k}")).otherwise(F.col(f"corpus_{k}"))
         low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        return F.when(F.col("lang_n") >= MIN_DOCUMENTS, high + SPREADS * F.greatest(high - low, F.lit(least))).alias(f"most_{k}")
+        return (high + SPREADS * F.greatest(high - low, F.lit(least))).alias(f"most_{k}")
 
     return written(both.select("lang", "source", *[limit(k, least) for k, least in MEASURES.items()]), "group-limits")
 
@@ -111,7 +113,7 @@ def _judged(measured: DataFrame) -> DataFrame:
     limits = group_limits(measured).select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *[f"most_{k}" for k in MEASURES])
     within = F.lit(True)
     for k, value in _relative().items():
-        within &= F.coalesce(value <= F.col(f"most_{k}"), F.lit(True))
+        within &= value <= F.col(f"most_{k}")
     same = measured["lang"].eqNullSafe(limits["of_lang"]) & measured["source"].eqNullSafe(limits["of_source"])
     own = [measured[c] for c in measured.columns if c not in ("base_failed", "kept")]
     return measured.join(limits, same, "left").select(*own, base_failed().alias("base_failed"), (~base_failed() & within).alias("kept"))

@@ -46,3 +46,16 @@ def test_limits_follow_the_group(spark):
     assert kept == {r[0] for r in rows} - {5000}
     assert qr.accepted(docs).columns == docs.columns
     assert qr.accepted(docs.limit(0)).count() == 0
+
+
+def test_small_languages_have_limits(spark):
+    # Made up for the test: prose, and the same with a symbol after every word.
+    draw = random.Random(6)
+    word = lambda: "".join(draw.choice("abcdefghij") for _ in range(6))
+    prose = lambda: " ".join(word() for _ in range(80))
+    junk = lambda: " # ".join(word() for _ in range(80))
+    rare = [(1000, prose(), "is", "news"), (1001, junk(), "is", "news"), (1002, junk(), None, None)]
+    for others in (20, 200):
+        rows = [(i, prose(), "en", "news") for i in range(others)] + rare
+        docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+        assert {r.doc_id for r in qr.accepted(docs).collect()} == {r[0] for r in rows} - {1001, 1002}
