@@ -2,8 +2,9 @@
 
 All templates go into one generalised suffix automaton over words.  A text
 streams through it word by word; the automaton always knows the longest run up
-to the current word that stands in some template.  Long runs of one template
-are chained in order, and the share of the template they cover is its score.
+to the current word that stands in each template, so a short notice is found
+where a longer one goes on with its words.  Long runs of one template are
+chained in order, and the share of the template they cover is its score.
 """
 
 from __future__ import annotations
@@ -95,6 +96,11 @@ class LicenseAutomaton:
             above = self.ends[self.link[state]]
             for template, at in self.ends[state].items():
                 above[template] = min(at, above.get(template, at))
+        # Per state and template: words and first end of the longest end of the state's run that stands there.
+        self.held: list[dict[int, tuple[int, int]]] = [{} for _ in self.length]
+        for state in sorted(range(1, len(self.length)), key=self.length.__getitem__):
+            if self.length[state] >= MIN_RUN:
+                self.held[state] = self.held[self.link[state]] | {template: (self.length[state], at) for template, at in self.ends[state].items()}
 
     def _state(self, length: int, following: dict[bytes, int], link: int) -> int:
         self.next.append(following)
@@ -127,14 +133,19 @@ class LicenseAutomaton:
         return new
 
     def runs(self, words: list[bytes]) -> dict[int, list[tuple[int, int, int]]]:
-        """Per template the runs (start in text, start in template, words) that no further word extends."""
+        """Per template the runs (start in text, start in template, words) that the next word does not extend there."""
         following, length, link, start = self.next, self.length, self.link, self.next[0]
         found: dict[int, list[tuple[int, int, int]]] = defaultdict(list)
+        # Templates with a long run up to the current word: its words, and where it first ends there.
+        current: dict[int, tuple[int, int]] = {}
 
-        def close(end: int, state: int, size: int) -> None:
-            if size >= MIN_RUN:
-                for template, at in self.ends[state].items():
-                    found[template].append((end - size, at + 1 - size, size))
+        def advance(end: int, state: int, size: int) -> dict[int, tuple[int, int]]:
+            """The long runs that end with the word at ``end``; those before it that did not go on are recorded."""
+            longest = {template: (min(size, n), last) for template, (n, last) in self.held[state].items()} if size >= MIN_RUN else {}
+            for template, (n, last) in current.items():
+                if template not in longest or longest[template][0] <= n:
+                    found[template].append((end - n, last + 1 - n, n))
+            return longest
 
         state = size = 0
         for at, word in enumerate(words):
@@ -144,16 +155,17 @@ class LicenseAutomaton:
                 continue
             step = following[state].get(word)
             if step is None:
-                close(at, state, size)
                 while state >= 0 and word not in following[state]:
                     state = link[state]
                 if state < 0:
                     state = size = 0
-                    continue
-                size = length[state]
-                step = following[state][word]
-            state, size = step, size + 1
-        close(len(words), state, size)
+                else:
+                    state, size = following[state][word], length[state] + 1
+            else:
+                state, size = step, size + 1
+            if current or size >= MIN_RUN:
+                current = advance(at, state, size)
+        advance(len(words), 0, 0)
         return found
 
     def spans(self, words: list[bytes]) -> list[tuple[str, int, int, float]]:

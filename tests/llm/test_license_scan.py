@@ -49,14 +49,23 @@ def test_runs_are_the_longest_common_ones():
     flat = [plain_words(t) for texts in templates.values() for t in texts]
     text = plain_words(make(300))
 
-    def stands(run):
-        return {k for k, t in enumerate(flat) if any(t[i : i + len(run)] == run for i in range(len(t)))}
+    def stands(run, t):
+        return any(t[i : i + len(run)] == run for i in range(len(t)))
 
     want = set()
-    for end in range(1, len(text) + 1):
-        size = max(n for n in range(end + 1) if n == 0 or stands(text[end - n : end]))
-        if size >= ls.MIN_RUN and (end == len(text) or not stands(text[end - size : end + 1])):
-            want |= {(k, end - size, size) for k in stands(text[end - size : end])}
+    for k, t in enumerate(flat):
+        for end in range(1, len(text) + 1):
+            size = max(n for n in range(end + 1) if n == 0 or stands(text[end - n : end], t))
+            if size >= ls.MIN_RUN and (end == len(text) or not stands(text[end - size : end + 1], t)):
+                want.add((k, end - size, size))
     got = {(k, start, size) for k, runs in automaton.runs(text).items() for start, at, size in runs}
     assert got == want and want
     assert all(flat[k][at : at + n] == text[s : s + n] for k, runs in automaton.runs(text).items() for s, at, n in runs)
+
+
+def test_short_notices_before_words_of_longer_ones():
+    # Texts made up for the test.
+    automaton = ls.LicenseAutomaton()
+    for text in ["Licensed under the Apache License, Version 2.0. The parser", 'Licensed under the Apache License, Version 2.0 (the "License"). The parser', "Licensed under the Apache License, Version 2.0"]:
+        *_, labels, score, spans = ls.scan_text(text, automaton)
+        assert (labels, score, spans) == ("Apache-2.0,apache", 1.0, [("Apache-2.0", 0, 7, 1.0)]), text
