@@ -1,14 +1,14 @@
-"""Near-duplicate documents by SimHash and multi-index hashing.
+"""Near-duplicate documents by SimHash and an index of neighbouring fingerprints.
 
 A document's fingerprint has a bit set where more than half of the 64-bit
 hashes of its word shingles have it.  Fingerprints that differ in at most two
-bits are linked.  The index has a table for each 16-bit segment: a fingerprint
-is entered under every value that its segment takes when at most one of its
-bits flips, the other segments kept.  Two fingerprints two bits apart meet
-under the value halfway between them, so equal keys find every pair, and a key
-holds 65 fingerprints at most however many near copies there are.  Candidates
-are linked to the smallest fingerprint of their key after a check of the whole
-distance, never with each other in pairs.
+bits are linked.  The index is one table, in which a fingerprint is entered
+under its own 64-bit value and under each value that one flipped bit gives.
+Two fingerprints two bits apart meet under the values halfway between them, so
+equal keys find every pair, and a key holds 65 fingerprints at most however
+many near copies there are.  Candidates are linked to the smallest fingerprint
+of their key after a check of the whole distance, never with each other in
+pairs.
 """
 
 from __future__ import annotations
@@ -25,7 +25,6 @@ from restock.llm.words import spaced_words
 SHINGLE_WORDS = 3
 MAX_BITS = 2
 HASH_SEED = 42
-SEGMENT_BITS = 16
 # Shingles whose bits are counted at a time; bounds memory on very long texts.
 COUNTED_AT_ONCE = 1 << 16
 
@@ -60,8 +59,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Links (a, b) that join all distinct ``fingerprint`` values at most ``max_bits`` (0 to 2) apart."""
     if not 0 <= max_bits <= 2:
         raise ValueError("the index finds fingerprints up to two bits apart")
-    segments = range(0, 64, SEGMENT_BITS)
-    flips = [0] + [1 << (start + bit) for start in segments for bit in range(SEGMENT_BITS)]
+    flips = [0] + [1 << bit for bit in range(64)]
     signed = [int(np.uint64(x).astype(np.int64)) for x in flips]
     near = prints.select("fingerprint", F.explode(F.array(*map(F.lit, signed))).alias("flip"))
     matches = (
