@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from restock.llm import decontamination, lattice_lm, license_scan, pairwise_quality, piece_codec, quality_rules, simhash, token_counts, token_shards, warc
+from restock.llm import decontamination, lattice_lm, license_scan, pairwise_quality, periodic_runs, piece_codec, quality_rules, simhash, token_counts, token_shards, warc
 from restock.llm.pieces import PieceVocabulary
 from restock.settings import run_folder
 
@@ -95,3 +95,20 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     archives = run_folder(spark, "archives")
     warc.write_archives(warc.payload_chunks(spark.read.parquet(f"{folder}/pages.parquet")), archives)
     return warc.archived_pages(spark, archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The periodic runs of every document of ``docs`` (doc_id, text): their number, the longest one, and checksums."""
+    scanned = periodic_runs.with_periodic_runs(docs.select("doc_id", "text")).select("doc_id", "periodic.*")
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return scanned.select("doc_id", "collapsed", F.size("runs").cast("long").alias("n_runs"), longest.alias("longest"), F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256")).select(
+        "doc_id",
+        "n_runs",
+        (-F.col("longest.start")).alias("start"),
+        F.col("longest.length").alias("length"),
+        (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        "runs_sha256",
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
