@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from restock.llm import decontamination, lattice_lm, lexical_search, license_scan, pairwise_quality, periodic_runs, piece_codec, quality_rules, simhash, token_counts, token_shards, warc
+from restock.llm import decontamination, jaccard_join, lattice_lm, lexical_search, license_scan, pairwise_quality, periodic_runs, piece_codec, quality_rules, simhash, token_counts, token_shards, warc
 from restock.llm.pieces import PieceVocabulary
 from restock.settings import run_folder
 
@@ -117,3 +117,8 @@ def run_digests(docs: DataFrame) -> DataFrame:
 def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that match each benchmark item best."""
     return lexical_search.best_documents(spark.read.parquet(f"{folder}/benchmark.parquet"), spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the group of documents that similar shingle sets lead to."""
+    return jaccard_join.similarity_groups(spark.read.parquet(f"{folder}/documents.parquet"))
