@@ -266,7 +266,9 @@ def similar_sets(docs: DataFrame, signatures: DataFrame) -> DataFrame:
         signatures.filter("n_shingles > 0").groupBy("set_key").agg(F.min("key").alias("key"), F.first(F.struct("n_shingles", "classes", "first")).alias("s")).select("set_key", "key", "s.*"), "distinct-sets"
     )
     met = distinct.select(F.explode("first").alias("group"), F.col("set_key").alias("node"))
-    shared = met.groupBy("group").agg(F.collect_list("node").alias("nodes")).select("group", F.size("nodes").alias("n"), F.explode("nodes").alias("node")).filter("n > 1")
+    # Copies meet under many shingles; groups of the same members are one.
+    groups = met.groupBy("group").agg(F.sort_array(F.collect_list("node")).alias("nodes")).filter(F.size("nodes") > 1).select("nodes").distinct()
+    shared = groups.select(F.xxhash64("nodes").alias("group"), F.size("nodes").alias("n"), F.explode("nodes").alias("node"))
     described = shared.join(distinct.select(F.col("set_key").alias("node"), "n_shingles", "classes"), "node")
     roots = written(component_roots(_grouped(described, "n", _possible, "n_shingles classes")), "regions")
     regions = roots.union(roots.select("root", "root").distinct()).toDF("node", "group")
