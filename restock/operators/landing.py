@@ -1,4 +1,4 @@
-"""Reading and landing the raw order lines of the landing zone.
+"""Checking the raw lines of the landing zone, order lines first and stock lines below.
 
 A landing line must be exactly one JSON object.  Spark's JSON readers accept
 trailing text after an object (``{"a": 1} junk`` parses), so the strict
@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from restock.functions import is_data_file, lake_path_parts
+
 INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
-# Landing files of the orders feed: landing/orders/orders_date=YYYY-MM-DD/<name>.jsonl
-LANDING_ORDER_FILE = r"^landing/orders/orders_date=([0-9]{4}-[0-9]{2}-[0-9]{2})/([^/]+\.jsonl)$"
 BOM = "\ufeff"
 
 # Result of checking one line; a StructType, so workers need no session to parse it.
@@ -114,26 +114,28 @@ def landing_line_errors(landing_text: DataFrame) -> DataFrame:
     )
 
 
-def landing_order_files(landing_text: DataFrame, dates: Iterable[dt.date] | None = None) -> DataFrame:
-    """Distinct landing files of the orders feed: ``source_file, lake_file, orders_date``.
+def with_lake_file(landing_text: DataFrame, feed: str, dates: Iterable[dt.date] | None = None) -> DataFrame:
+    """Lines of one feed's landing files (of ``dates``), with ``lake_file`` and ``landed_date`` from their path.
 
     Files of other feeds, or with another suffix, are rejected here.
     """
-    files = landing_text.select("source_file").distinct().where(F.col("source_file").rlike(LANDING_ORDER_FILE))
-    files = files.select(
-        "source_file",
-        F.concat(F.lit("raw/orders/orders_date="), F.regexp_extract("source_file", LANDING_ORDER_FILE, 1), F.lit("/"),
-                 F.regexp_extract("source_file", LANDING_ORDER_FILE, 2)).alias("lake_file"),
-        F.to_date(F.regexp_extract("source_file", LANDING_ORDER_FILE, 1)).alias("orders_date"),
+    parts = lake_path_parts(F.col("source_file"))
+    own = (parts["zone"] == "landing") & (parts["feed"] == feed) & is_data_file(parts["feed"], parts["name"]) & parts["partition_date"].isNotNull()
+    lines = landing_text.where(own).select(
+        "*", F.regexp_replace("source_file", "^landing/", "raw/").alias("lake_file"), parts["partition_date"].alias("landed_date")
+    )
+    return lines if dates is None else lines.where(F.col("landed_date").isin(sorted(set(dates))))
+
+
+def _quarantined(checked: DataFrame) -> DataFrame:
+    return checked.where(F.col("c.reason").isNotNull() & (F.col("c.reason") != "blank")).select(
+        "source_file", "line_no", F.col("c.reason").alias("reason"), "line", "lake_file"
     )
-    if dates is not None:
-        files = files.where(F.col("orders_date").isin(sorted(set(dates))))
-    return files
 
 
-def checked_file_lines(landing_text: DataFrame, files: DataFrame) -> DataFrame:
-    """Lines of the given landing files with their check result in ``c`` and the file's lake path."""
-    return checked_landing_lines(landing_text.join(files, "source_file", "inner"))
+def checked_order_lines(landing_text: DataFrame, dates: Iterable[dt.date] | None = None) -> DataFrame:
+    """Lines of the landing order files with their check result in ``c`` and the file's lake path."""
+    return checked_landing_lines(with_lake_file(landing_text, "orders", dates))
 
 
 def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -146,10 +148,44 @@ def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("c.order_id").alias("order_id"),
         F.col("c.sku_id").alias("sku_id"),
         F.col("c.quantity_ordered").alias("quantity_ordered"),
-        "orders_date",
         F.col("lake_file").alias("source_file"),
+        F.col("landed_date").alias("orders_date"),
     )
-    bad = checked.where(F.col("c.reason").isNotNull() & (F.col("c.reason") != "blank")).select(
-        "source_file", "line_no", F.col("c.reason").alias("reason"), "line"
+    return good, _quarantined(checked)
+
+
+# --- stock files: headed CSV --------------------------------------------------
+
+# One CSV field: without commas, or in quotes with inner ones doubled.
+CSV_FIELD = r'((?:[^",][^,]*+)?+|"[^"]*+(?:""[^"]*+)*+")'
+STOCK_LINE = "^" + ",".join([CSV_FIELD] * 5) + r"\z"
+STOCK_FIELDS = ("warehouse_id", "sku_id", "available_quantity", "reserved_quantity")
+
+
+def checked_stock_lines(landing_text: DataFrame, dates: Iterable[dt.date] | None = None) -> DataFrame:
+    """Lines of the landing stock files with their fields in ``c`` and the file's lake path.
+
+    The first line of a file is its header.  ``c.reason`` is NULL for a line of
+    exactly five CSV fields, ``blank`` for headers and empty lines, else
+    ``not_five_fields``.  Empty fields are NULL, white space is kept, and the
+    date within the line plays no part.
+    """
+    line = F.col("line")
+    skipped = (F.col("line_no") == 1) | line.isNull() | line.rlike(r"^\s*\z")
+    reason = F.when(skipped, "blank").when(~line.rlike(STOCK_LINE), "not_five_fields")
+
+    def field(group: int) -> F.Column:
+        text = F.regexp_extract(line, STOCK_LINE, group)
+        bare = F.when(text.startswith('"'), F.replace(F.substr(text, F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))).otherwise(text)
+        return F.when(bare != "", bare)
+
+    fields = [field(i).alias(name) for i, name in enumerate(STOCK_FIELDS, 1)]
+    return with_lake_file(landing_text, "stock", dates).withColumn("c", F.struct(reason.alias("reason"), *fields))
+
+
+def split_checked_stock(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Good lines (as lake rows) and quarantine rows of checked stock lines."""
+    good = checked.where(F.col("c.reason").isNull()).select(
+        *[F.col("c")[name].alias(name) for name in STOCK_FIELDS], F.col("lake_file").alias("source_file"), F.col("landed_date").alias("stock_date")
     )
-    return good, bad
+    return good, _quarantined(checked)

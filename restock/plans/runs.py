@@ -2,31 +2,42 @@
 
 Every job writes under an output folder it is given, or, when none is
 given, under a fresh folder inside the session's shared folder
-(``spark.checkpoint.dir``).  Outputs of one run date live in a directory of
-their own (``.../run_date=D``) and are written with a static overwrite of
-exactly that directory, so a rerun of D replaces all of D's outputs and
-leaves every other date alone.  Each job reads back what it wrote: the
-written table is the lineage cut, and later steps never recompute the plan.
+(``spark.checkpoint.dir``).  Landing, reprocessing and the nightly run publish
+their outputs as complete runs (``restock.sources.published``): a run that
+fails leaves the outputs of earlier runs as they were, a rerun of a date or
+file replaces all of its outputs, and every other date or file is left alone.
+Each job reads back what it wrote: the written table is the lineage cut, and
+later steps never recompute the plan.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from restock.operators import demand, exceptions, landing, master
-from restock.schemas import PLAN, PLAN_COLUMNS, VIOLATIONS
-from restock.settings import as_date, history_dates, path_exists, run_folder
-from restock.sources import lake, order_lake
+from restock.schemas import EXCEPTIONS, PLAN, PLAN_COLUMNS, SUMMARY_LINES, VIOLATIONS
+from restock.settings import as_date, history_dates, run_folder
+from restock.sources import lake, landed_lake
+from restock.sources.published import Run, current_folder, read_current
 from restock.tables import Tables
 
 SUMMARY_TITLE = "REPLENISHMENT RUN SUMMARY"
 SUMMARY_CLOCK = "2026-01-15 22:00:00"
-ARCHIVE_DATASETS = ("plan", "supplier_orders", "exceptions", "summary")
+RUN_DATE = StructField("run_date", DateType(), True)
+DATED_PLAN = StructType([*PLAN.fields, RUN_DATE])
+FAILED_DATES = StructType([StructField("run_date", DateType(), True), StructField("invalid_values", LongType(), True), StructField("reason", StringType(), True)])
+# Tables that the nightly run keeps for audit, each partitioned by run_date.
+ARCHIVE = {
+    "plan": DATED_PLAN,
+    "supplier_orders": StructType([*[f for f in PLAN.fields if f.name != "supplier_id"], RUN_DATE, PLAN["supplier_id"]]),
+    "exceptions": StructType([*EXCEPTIONS.fields, RUN_DATE]),
+    "summary": StructType([*SUMMARY_LINES.fields, RUN_DATE]),
+}
 
 
 def _out(spark: SparkSession, out: str | None, name: str) -> str:
@@ -37,10 +48,6 @@ def _dims(t: Tables) -> dict[str, DataFrame]:
     return {"suppliers": t.suppliers, "products": t.products, "warehouses": t.warehouses}
 
 
-def _date_dir(root: str, d: dt.date) -> str:
-    return f"{root}/run_date={d.isoformat()}"
-
-
 # --- feed exports: write the raw layouts and read them back ----------------
 
 
@@ -78,36 +85,28 @@ def land_orders(
     out: str,
     dates: list[dt.date] | None = None,
 ) -> DataFrame:
-    """Land the landing zone's order files into the lake kept under ``out``.
-
-    Parsed lines of each landed file are written as the lake partition of
-    that file (``orders_date``, ``file``) with a dynamic partition overwrite,
-    so a same-named lake file is replaced, other files stay and a rerun
-    writes the same partitions again.  Unreadable lines go to
-    ``out/quarantine`` with file, line number and reason.  Returns the lake
-    lines of every landed date: kept lake files plus the landed ones read back.
+    """Land the landing zone's order files (of ``dates``) into the lake kept under ``out``.
+
+    A landed file replaces the lake file of the same name, also where none of
+    its lines can be read; other files stay.  Unreadable lines are listed by
+    :func:`restock.sources.landed_lake.quarantined_lines`.  Returns the lake
+    lines of every date that received a file (or of ``dates``), files that
+    landed earlier included.
     """
-    files = landing.landing_order_files(landing_text, dates)
-    # Both writes read the checked lines; keep them so each line is checked once.
-    checked = landing.checked_file_lines(landing_text, files).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        good, bad = landing.split_checked(checked)
-        order_lake.write_order_lake(good, f"{out}/lake")
-        order_lake.write_quarantine(bad, f"{out}/quarantine")
-    finally:
-        checked.unpersist()
-    landed = order_lake.read_order_lake(spark, f"{out}/lake")
-    replaced = files.select(F.col("lake_file").alias("source_file"))
-    if dates is None:
-        days = files.select("orders_date").distinct()
-        kept = order_lines.join(days, "orders_date", "left_semi")
-        landed = landed.join(days, "orders_date", "left_semi")
-    else:
-        ds = sorted(set(dates))
-        kept = order_lines.where(F.col("orders_date").isin(ds))
-        landed = landed.where(F.col("orders_date").isin(ds))
-    kept = kept.join(replaced, "source_file", "left_anti")
-    return kept.select(*order_lake.LAKE_COLUMNS).unionByName(landed.select(*order_lake.LAKE_COLUMNS))
+    checked = landing.checked_order_lines(landing_text, dates)
+    run = landed_lake.land_checked_lines(checked, *landing.split_checked(checked), out, "orders_date")
+    days = landed_lake.part_dates(run.parts()) if dates is None else sorted(set(dates))
+    return landed_lake.lake_after_landing(order_lines, out, landed_lake.ORDER_LAKE, days).select(*landed_lake.LAKE_COLUMNS)
+
+
+def land_stock(
+    spark: SparkSession, stock: DataFrame, landing_text: DataFrame, out: str, dates: list[dt.date] | None = None
+) -> DataFrame:
+    """Land the landing zone's stock files as :func:`land_orders` lands order files; the stock of the same dates."""
+    checked = landing.checked_stock_lines(landing_text, dates)
+    run = landed_lake.land_checked_lines(checked, *landing.split_checked_stock(checked), out, "stock_date")
+    days = landed_lake.part_dates(run.parts()) if dates is None else sorted(set(dates))
+    return landed_lake.lake_after_landing(stock, out, landed_lake.STOCK_LAKE, days).select(*landed_lake.STOCK_COLUMNS)
 
 
 def land_stock_days(spark: SparkSession, landing_root: str, lake_root: str, dates: list[dt.date] | None = None) -> DataFrame:
@@ -210,88 +209,115 @@ def daily_run(
 ) -> DataFrame:
     """The nightly job of d; returns ``run_date, total_order_lines, suppliers_processed, exceptions_found``.
 
-    Steps, each written under ``out`` in a directory of its own for d:
-    land the landing files dated d into the lake, write the master-data
-    violation report (advisory), write the plan of d over the landed lines
-    (Parquet, plus a JSON Lines copy in supplier and SKU order), one JSON
-    Lines output per supplier, the exception report (Parquet and JSON
-    Lines) and the summary text, then archive the four datasets.  Invalid stock text on d fails the
-    plan write, so nothing of d is published.
+    Steps: land the landing files dated d into the lake, report master-data
+    violations (advisory), write the plan of d over the landed lines, one
+    output per supplier, the exception report and the summary.  Each is kept
+    as a table partitioned by ``run_date`` for audit (:data:`ARCHIVE`), and the
+    plan, supplier orders and exceptions also as JSON Lines, the summary as
+    text, in the folders that :func:`run_output` names.  The run counts only once all
+    of this is written.  Invalid stock text on d fails it before that, and what
+    an earlier run of d left stays.
     """
     d = as_date(d)
     root = _out(spark, out, "daily_run")
     t = Tables(spark, folder)
     lines = land_orders(spark, t.order_lines, t.landing_text, f"{root}/landing", [d])
+    run = Run(spark, root)
+    dated = F.lit(d).alias("run_date")
 
-    master.master_violations(_dims(t)).write.mode("overwrite").parquet(_date_dir(f"{root}/master_violations", d))
+    run.write("master_violations", master.master_violations(_dims(t)))
 
     plan = demand.replenishment_plan(lines, t.stock, t.products, t.suppliers, d, sort=False)
-    plan.write.mode("overwrite").parquet(_date_dir(f"{root}/plan", d))
-    written = spark.read.schema(PLAN).parquet(_date_dir(f"{root}/plan", d))
-
-    write_jsonl(written.orderBy("supplier_id", "sku_id"), _date_dir(f"{root}/all_orders", d))
-    write_supplier_outputs(written, _date_dir(f"{root}/supplier_orders", d))
-
-    exceptions.exception_report(lines, t.stock, t.products, d).write.mode("overwrite").parquet(
-        _date_dir(f"{root}/exceptions", d)
-    )
-    report = spark.read.parquet(_date_dir(f"{root}/exceptions", d))
-    write_jsonl(report, _date_dir(f"{root}/exceptions_jsonl", d))
-
-    summary = _summary_lines(written, report, d, clock, title)
-    summary.write.mode("overwrite").parquet(_date_dir(f"{root}/summary", d))
+    run.write("plan", plan.select("*", dated), "run_date")
+    written = spark.read.schema(DATED_PLAN).parquet(run.folder("plan")).drop("run_date")
+    run.write("supplier_orders", written.select("*", dated).repartition("supplier_id"), "run_date", "supplier_id")
+    write_jsonl(written.orderBy("supplier_id", "sku_id"), run.folder("all_orders_jsonl"))
+    write_supplier_outputs(written, run.folder("supplier_orders_jsonl"))
+
+    report = exceptions.exception_report(lines, t.stock, t.products, d)
+    run.write("exceptions", report.select("*", dated), "run_date")
+    reported = spark.read.schema(ARCHIVE["exceptions"]).parquet(run.folder("exceptions")).drop("run_date")
+    write_jsonl(reported, run.folder("exceptions_jsonl"))
+
+    run.write("summary", _summary_lines(written, reported, d, clock, title).select("*", dated), "run_date")
     # The plain-text copy: a few dozen lines plus one per supplier, in order.
-    text = spark.read.parquet(_date_dir(f"{root}/summary", d))
-    text.orderBy("line_no").select(F.coalesce("line", F.lit("")).alias("value")).coalesce(1).write.mode(
-        "overwrite"
-    ).text(_date_dir(f"{root}/summary_text", d))
+    text = spark.read.schema(ARCHIVE["summary"]).parquet(run.folder("summary")).orderBy("line_no")
+    text.select(F.coalesce("line", F.lit("")).alias("value")).coalesce(1).write.text(run.folder("summary_text"))
 
-    archive_outputs(spark, root, d)
-    return run_totals(written, report, d)
+    run.record([d])
+    return run_totals(written, reported, d)
 
 
-def _replace_plan_dates(plan: DataFrame, path: str, dates: list[dt.date]) -> None:
-    """Write the plan partitioned by ``run_date``; each of ``dates`` keeps rows of this write only.
+def run_output(spark: SparkSession, out: str, name: str, d: dt.date) -> str:
+    """The folder of an output of d's latest complete nightly run under ``out``.
 
-    A dynamic overwrite touches no date without rows, so dates of an earlier write are emptied first.
+    ``name`` is ``all_orders_jsonl``, ``supplier_orders_jsonl``,
+    ``exceptions_jsonl``, ``summary_text`` or ``master_violations``.
     """
+    return current_folder(spark, out, name, d)
+
+
+def publish_plans(plan: DataFrame, failures: DataFrame, root: str, dates: list[dt.date]) -> DataFrame:
+    """Publish the plans (with ``run_date``) and failed dates of ``dates`` under ``root``; the plan rows as written."""
     spark = plan.sparkSession
-    for d in dates:
-        if path_exists(spark, f"{path}/run_date={d}"):
-            spark.createDataFrame([], PLAN).write.mode("overwrite").parquet(f"{path}/run_date={d}")
+    run = Run(spark, root)
+    run.write("failed_dates", failures)
     # Spread each date over its suppliers, so no task writes a whole date.
-    (
-        plan.repartition("run_date", "supplier_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_date")
-        .parquet(path)
-    )
+    run.write("plan", plan.repartition("run_date", "supplier_id"), "run_date")
+    run.record(dates)
+    return spark.read.schema(DATED_PLAN).parquet(run.folder("plan"))
+
+
+def published_plans(spark: SparkSession, out: str) -> DataFrame:
+    """The latest published plan of every date under ``out``, with ``run_date``."""
+    return read_current(spark, out, "plan", DATED_PLAN, "run_date")
 
 
 def reprocess_dates(spark: SparkSession, folder: str, dates=None, out: str | None = None) -> DataFrame:
     """Recompute the plan of each listed date from the raw partitions, in one job.
 
-    The plan is written partitioned by ``run_date``; each recomputed date
-    replaces only its own output, also where it now has no rows.  Dates
-    whose stock holds invalid quantity text contribute no rows; they are
-    written, with the reason, to ``out/failed_dates`` (replaced per run).
+    Each recomputed date replaces only its own plan, also where it now has no
+    rows, and only once all dates are written.  Dates whose stock holds invalid
+    quantity text contribute no rows; :func:`reprocess_failures` lists them.
     Returns the plan rows of the listed dates as written.
     """
     ds = sorted({as_date(x) for x in (dates or history_dates())})
     root = _out(spark, out, "reprocess")
     t = Tables(spark, folder)
-    demand.stock_day_failures(t.stock, ds).write.mode("overwrite").parquet(f"{root}/failed_dates")
     plan = demand.dated_plan(t.order_lines, t.stock, t.products, t.suppliers, ds)
-    _replace_plan_dates(plan, f"{root}/plan", ds)
-    schema = StructType(PLAN.fields + [StructField("run_date", DateType(), True)])
-    written = spark.read.schema(schema).parquet(f"{root}/plan")
-    return written.where(F.col("run_date").isin(ds)).select(*PLAN_COLUMNS)
+    return publish_plans(plan, demand.stock_day_failures(t.stock, ds), root, ds).select(*PLAN_COLUMNS)
 
 
 def reprocess_failures(spark: SparkSession, out: str) -> DataFrame:
-    """The failed dates of the last reprocessing under ``out``: ``run_date, invalid_values, reason``."""
-    return spark.read.parquet(f"{out.rstrip('/')}/failed_dates")
+    """Dates under ``out`` that could not be planned when last tried: ``run_date, invalid_values, reason``."""
+    return read_current(spark, out, "failed_dates", FAILED_DATES, "run_date")
+
+
+def catch_up_run(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Land every waiting order and stock file, then plan again each date that received one.
+
+    The landed feeds are kept under ``out/orders`` and ``out/stock``, the plans
+    under ``out/plans``: read them with :func:`published_plans`, and the dates whose landed
+    stock holds invalid quantity text with :func:`reprocess_failures`.  Returns
+    the plan rows of the dates that received a file.
+    """
+    root = _out(spark, out, "catch_up")
+    t = Tables(spark, folder)
+    orders = landing.checked_order_lines(t.landing_text)
+    stock = landing.checked_stock_lines(t.stock_landing_text)
+    landed = [
+        landed_lake.land_checked_lines(orders, *landing.split_checked(orders), f"{root}/orders", "orders_date"),
+        landed_lake.land_checked_lines(stock, *landing.split_checked_stock(stock), f"{root}/stock", "stock_date"),
+    ]
+    received = landed_lake.part_dates(landed[0].parts().union(landed[1].parts()))
+    # One row per calendar date that received a file.
+    days = sorted(r.landed_date for r in received.distinct().collect())
+    if not days:
+        return spark.createDataFrame([], PLAN)
+    lines = landed_lake.lake_after_landing(t.order_lines, f"{root}/orders", landed_lake.ORDER_LAKE, days)
+    day_stock = landed_lake.lake_after_landing(t.stock, f"{root}/stock", landed_lake.STOCK_LAKE, days)
+    plan = demand.dated_plan(lines, day_stock, t.products, t.suppliers, days)
+    return publish_plans(plan, demand.stock_day_failures(day_stock, days), f"{root}/plans", days).select(*PLAN_COLUMNS)
 
 
 def run_totals(plan: DataFrame, report: DataFrame, d: dt.date) -> DataFrame:
@@ -337,36 +363,21 @@ def read_supplier_outputs(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*PLAN_COLUMNS)
 
 
-def archive_outputs(spark: SparkSession, root: str, d: dt.date) -> None:
-    """Copy the plan, supplier outputs, exceptions and summary of d under ``root/archive``.
-
-    Each dataset is one table partitioned by ``run_date``; d's directory is
-    overwritten as a whole, other dates stay.
-    """
-    sources = {
-        "plan": spark.read.parquet(_date_dir(f"{root}/plan", d)),
-        "supplier_orders": read_supplier_outputs(spark, _date_dir(f"{root}/supplier_orders", d)),
-        "exceptions": spark.read.parquet(_date_dir(f"{root}/exceptions", d)),
-        "summary": spark.read.parquet(_date_dir(f"{root}/summary", d)),
-    }
-    for name, df in sources.items():
-        df.write.mode("overwrite").parquet(_date_dir(f"{root}/archive/{name}", d))
+def archived(spark: SparkSession, out: str, dataset: str) -> DataFrame:
+    """One dataset of the nightly runs under ``out`` (a key of :data:`ARCHIVE`), every date as its latest run left it."""
+    return read_current(spark, out, dataset, ARCHIVE[dataset], "run_date")
 
 
-def archive_counts(spark: SparkSession, root: str, d: dt.date) -> DataFrame:
+def archive_counts(spark: SparkSession, out: str, d: dt.date) -> DataFrame:
     """Rows archived for d per dataset: ``dataset, run_date, row_count``."""
-    parts = []
-    for name in ARCHIVE_DATASETS:
-        table = spark.read.option("basePath", f"{root}/archive/{name}").parquet(f"{root}/archive/{name}")
-        parts.append(
-            table.where(F.col("run_date") == F.lit(d))
-            .agg(F.count(F.lit(1)).cast("long").alias("row_count"))
-            .select(F.lit(name).alias("dataset"), F.lit(d).alias("run_date"), "row_count")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    parts = [
+        archived(spark, out, name)
+        .where(F.col("run_date") == F.lit(d))
+        .agg(F.count(F.lit(1)).cast("long").alias("row_count"))
+        .select(F.lit(name).alias("dataset"), F.lit(d).alias("run_date"), "row_count")
+        for name in ARCHIVE
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def archive_run(spark: SparkSession, folder: str, d: dt.date | str | None = None, out: str | None = None) -> DataFrame:
@@ -389,7 +400,7 @@ def run_summary(
     d = as_date(d)
     root = _out(spark, out, "run_summary")
     daily_run(spark, folder, d, out=root, clock=clock, title=title)
-    return spark.read.parquet(_date_dir(f"{root}/summary", d)).select("line_no", "line")
+    return archived(spark, root, "summary").where(F.col("run_date") == F.lit(d)).select("line_no", "line")
 
 
 def export_plan_by_supplier(spark: SparkSession, folder: str, d: dt.date | str | None = None, out: str | None = None) -> DataFrame:
@@ -398,9 +409,10 @@ def export_plan_by_supplier(spark: SparkSession, folder: str, d: dt.date | str |
     root = _out(spark, out, "supplier_orders")
     t = Tables(spark, folder)
     plan = demand.replenishment_plan(t.order_lines, t.stock, t.products, t.suppliers, d, sort=False)
-    path = _date_dir(root, d)
-    write_supplier_outputs(plan, path)
-    return read_supplier_outputs(spark, path)
+    run = Run(spark, root)
+    write_supplier_outputs(plan, run.folder("supplier_orders_jsonl"))
+    run.record([d])
+    return read_supplier_outputs(spark, run_output(spark, root, "supplier_orders_jsonl", d))
 
 
 # --- archive of the plan history ---------------------------------------------
@@ -409,13 +421,9 @@ def export_plan_by_supplier(spark: SparkSession, folder: str, d: dt.date | str |
 def archive_plan_history(spark: SparkSession, folder: str, root: str, dates: list[dt.date] | None = None) -> None:
     """Archive the plan of every date in one job, partitioned by ``run_date``.
 
-    Dates whose stock fails the strict cast have no plan and no archive.
-    Dynamic partition overwrite replaces exactly the dates written.
+    Dates whose stock fails the strict cast have no plan and no archived rows.
     """
-    t = Tables(spark, folder)
-    ds = dates or history_dates()
-    plan = demand.dated_plan(t.order_lines, t.stock, t.products, t.suppliers, ds)
-    _replace_plan_dates(plan, f"{root}/plan", ds)
+    reprocess_dates(spark, folder, dates, root)
 
 
 def read_archived_orders(
@@ -427,20 +435,18 @@ def read_archived_orders(
 ) -> DataFrame:
     """Archive the plan history, then fetch what was ordered from one supplier on d.
 
-    The filter on ``run_date`` prunes the archive to d's directory.
+    The filter on ``run_date`` prunes the archive to d's directories.
     """
     d = as_date(d)
     root = _out(spark, out, "plan_archive")
     archive_plan_history(spark, folder, root)
-    schema = StructType(PLAN.fields + [StructField("run_date", DateType(), True)])
-    archive = spark.read.schema(schema).option("basePath", f"{root}/plan").parquet(f"{root}/plan")
-    return archive.where((F.col("run_date") == F.lit(d)) & (F.col("supplier_id") == F.lit(supplier))).select(
-        *PLAN_COLUMNS
-    )
+    mine = (F.col("run_date") == F.lit(d)) & (F.col("supplier_id") == F.lit(supplier))
+    return published_plans(spark, root).where(mine).select(*PLAN_COLUMNS)
 
 
 __all__ = [
     "archive_run",
+    "catch_up_run",
     "daily_run",
     "export_master_csv",
     "export_order_feed",

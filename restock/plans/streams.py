@@ -63,12 +63,13 @@ def streaming_unknown_sku_alerts(
 def incremental_order_ingest(
     spark: SparkSession, folder: str, orders_root: str, out: str | None = None, files_per_batch: int = 100
 ) -> DataFrame:
-    """Land the order files that arrived under ``orders_root``; the lake lines of the landed dates.
+    """Land the order files that arrived under ``orders_root``; the lake lines of the dates that received one.
 
-    The lake kept before landing is the order-line table of ``folder``.
+    A file that arrives again under its name, corrected, is landed again.  The
+    lake kept before landing is the order-line table of ``folder``.
     """
     root = _out(spark, out, "landing_stream")
-    files = landing_stream.landing_file_stream(spark, orders_root, files_per_batch)
-    query = landing_stream.start_order_landing_stream(files, root, f"{root}/_checkpoint")
-    query.awaitTermination()
-    return landing_stream.current_landed_lines(spark, Tables(spark, folder).order_lines, root)
+    landing_stream.log_arrivals(spark, orders_root, root, files_per_batch)
+    arrivals = landing_stream.arrival_stream(spark, root)
+    landing_stream.start_order_landing_stream(arrivals, root, f"{root}/_checkpoint").awaitTermination()
+    return landing_stream.current_landed_lines(Tables(spark, folder).order_lines, root)

@@ -1,106 +1,89 @@
-"""Landing order files as they arrive: a restartable stream over the landing zone.
-
-The landing zone holds ``landing/orders/orders_date=D/<name>.jsonl`` files.
-Each arriving file is read whole (one row per file, its path kept), split
-into numbered lines and landed exactly as the batch landing does: its good
-lines replace the lake file of the same name, its unreadable lines replace
-that file's quarantine entry.  Files are taken oldest first; the stream's
-checkpoint records which files each micro-batch took, so a restart neither
-skips nor repeats a file, and a replayed batch rewrites the same partitions.
-
-Every micro-batch also records the files it landed under
-``out/landed/batch_id=N``; the lake lines of the landed dates are then the
-kept lake lines of those dates, minus replaced files, plus the landed lake.
+"""Landing order files as they arrive: a restartable stream of arrivals.
+
+The landing zone holds ``landing/orders/orders_date=D/<name>.jsonl`` files, and a
+corrected file comes under the name of the one it corrects.  A stream of files
+would take each name once.  So the stream reads a log of arrivals instead: every
+look at the landing zone appends the files whose path and modification time
+are not in the log yet, oldest first, a few to each log file.  Each micro-batch takes
+log files, reads the landing files they name and lands them exactly as the batch
+landing does.  The checkpoint records which arrivals were taken; one taken twice,
+after a failure, leaves the lake the same.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from restock.operators import landing
 from restock.settings import path_exists
-from restock.sources import order_lake
-
-LANDED = "landed"
-LANDED_SCHEMA = StructType(
-    [
-        StructField("source_file", StringType(), True),
-        StructField("lake_file", StringType(), True),
-        StructField("orders_date", DateType(), True),
-    ]
-)
-# Older than any file stamp, so that a file counts however old its stamp is.
+from restock.sources import landed_lake
+from restock.sources.published import current_parts
+
+ARRIVALS = "arrivals"
+ARRIVAL = StructType([StructField("path", StringType(), True), StructField("modified_at", TimestampType(), True)])
+# Older than any file stamp, so that a log file counts however old its stamp is.
 MAX_FILE_AGE = "100000d"
-# The landing path of a file: its last three folders below the zone root.
+# The landing path of a file: its last folders below the zone root.
 LANDING_PATH = r"(landing/orders/[^/]+/[^/]+)$"
 
 
-def landing_file_stream(spark: SparkSession, orders_root: str, files_per_batch: int = 100) -> DataFrame:
-    """Landing order files under ``orders_root`` as a stream of whole files: ``source_file, text``.
+def log_arrivals(spark: SparkSession, orders_root: str, out: str, files_per_batch: int = 100) -> None:
+    """Append the landing files that are new or changed since the last look to the log under ``out``.
 
-    A landing file is one store's orders of one day, so a whole file fits a
-    row.  Only ``*.jsonl`` files are taken.
+    Only names and times are read here, not the files.
     """
-    files = (
-        spark.readStream.format("text")
-        .option("wholetext", "true")
-        .option("pathGlobFilter", "*.jsonl")
-        .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("maxFileAge", MAX_FILE_AGE)
-        .load(orders_root)
-    )
-    return files.select(
-        F.regexp_extract(F.col("_metadata.file_path"), LANDING_PATH, 1).alias("source_file"),
-        F.col("value").alias("text"),
+    log = f"{out.rstrip('/')}/{ARRIVALS}"
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.jsonl").option("recursiveFileLookup", "true").load(orders_root)
+    present = files.select("path", F.col("modificationTime").alias("modified_at"))
+    known = spark.read.schema(ARRIVAL).parquet(log) if path_exists(spark, log) else spark.createDataFrame([], ARRIVAL)
+    new = present.join(known, ["path", "modified_at"], "left_anti").orderBy("modified_at", "path")
+    new.write.mode("append").option("maxRecordsPerFile", files_per_batch).parquet(log)
+
+
+def arrival_stream(spark: SparkSession, out: str) -> DataFrame:
+    """The log of arrivals under ``out`` as a stream, one log file in each micro-batch."""
+    reader = spark.readStream.schema(ARRIVAL).option("maxFilesPerTrigger", 1).option("maxFileAge", MAX_FILE_AGE)
+    return reader.parquet(f"{out.rstrip('/')}/{ARRIVALS}")
+
+
+def numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The lines of text files: ``source_file, line_no, line`` (from 1), also where a file is read in several parts."""
+    lines = spark.read.option("lineSep", "\n").text(paths).select(
+        F.regexp_extract("_metadata.file_path", LANDING_PATH, 1).alias("source_file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"),
     )
+    order = Window.partitionBy("source_file").orderBy("block", "place")
+    return lines.select("source_file", F.row_number().over(order).alias("line_no"), "line")
 
 
-def file_lines(files: DataFrame) -> DataFrame:
-    """Numbered lines of whole files: ``source_file, line_no, line`` (from 1).
-
-    A final newline ends the last line; it does not open an empty one.
-    """
-    parts = files.select("source_file", F.split("text", "\n", -1).alias("parts"))
-    lines = parts.select("source_file", F.size("parts").alias("n"), F.posexplode("parts").alias("pos", "line"))
-    last_empty = (F.col("pos") == F.col("n") - 1) & (F.col("line") == "")
-    return lines.where(~last_empty).select("source_file", (F.col("pos") + 1).alias("line_no"), "line")
-
-
-def _batch_lander(out: str):
-    def land_batch(files: DataFrame, batch_id: int) -> None:
-        lines = file_lines(files)
-        order_files = landing.landing_order_files(lines)
-        checked = landing.checked_file_lines(lines, order_files).persist()
-        try:
-            good, bad = landing.split_checked(checked)
-            order_lake.write_order_lake(good, f"{out}/lake")
-            order_lake.write_quarantine(bad, f"{out}/quarantine")
-            checked.select("source_file", "lake_file", "orders_date").distinct().write.mode("overwrite").parquet(
-                f"{out}/{LANDED}/batch_id={batch_id}"
-            )
-        finally:
-            checked.unpersist()
-
-    return land_batch
+def land_arrivals(arrivals: DataFrame, out: str) -> None:
+    """Land the files that ``arrivals`` names, as they are now; files removed meanwhile are left out."""
+    spark = arrivals.sparkSession
+    # At most as many names as one log file holds.
+    paths = [r.path for r in arrivals.select("path").distinct().collect() if path_exists(spark, r.path)]
+    if paths:
+        checked = landing.checked_order_lines(numbered_lines(spark, paths))
+        landed_lake.land_checked_lines(checked, *landing.split_checked(checked), out, "orders_date")
 
 
 def start_order_landing_stream(
-    files: DataFrame,
+    arrivals: DataFrame,
     out: str,
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Land each micro-batch of arriving files into ``out/lake`` and ``out/quarantine``.
+    """Land each micro-batch of arrivals into the lake under ``out``.
 
     Restarting with the same ``checkpoint`` and ``out`` resumes after the
     last committed batch.
     """
-    writer = files.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_batch_lander(out.rstrip("/")))
+    writer = arrivals.writeStream.option("checkpointLocation", checkpoint).foreachBatch(lambda batch, _: land_arrivals(batch, out))
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -108,23 +91,7 @@ def start_order_landing_stream(
     return writer.start()
 
 
-def landed_files(spark: SparkSession, out: str) -> DataFrame:
-    """Every file landed so far: ``source_file, lake_file, orders_date``, once each."""
-    path = f"{out.rstrip('/')}/{LANDED}"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], LANDED_SCHEMA)
-    return spark.read.schema(LANDED_SCHEMA).parquet(path).select(*LANDED_SCHEMA.names).distinct()
-
-
-def current_landed_lines(spark: SparkSession, order_lines: DataFrame, out: str) -> DataFrame:
+def current_landed_lines(order_lines: DataFrame, out: str) -> DataFrame:
     """Lake order lines of every date that received a file: kept lake files plus landed ones."""
-    files = landed_files(spark, out)
-    days = files.select("orders_date").distinct()
-    replaced = files.select(F.col("lake_file").alias("source_file")).distinct()
-    kept = order_lines.join(days, "orders_date", "left_semi").join(replaced, "source_file", "left_anti")
-    lake_path = f"{out.rstrip('/')}/lake"
-    cols = order_lake.LAKE_COLUMNS
-    if not path_exists(spark, lake_path):
-        return kept.select(*cols)
-    landed = order_lake.read_order_lake(spark, lake_path).join(days, "orders_date", "left_semi")
-    return kept.select(*cols).unionByName(landed.select(*cols))
+    days = landed_lake.part_dates(current_parts(order_lines.sparkSession, out))
+    return landed_lake.lake_after_landing(order_lines, out, landed_lake.ORDER_LAKE, days).select(*landed_lake.LAKE_COLUMNS)

@@ -14,6 +14,7 @@ INPUT_TABLES = (
     "supplier_master",
     "warehouse_master",
     "pos_landing_text",
+    "stock_landing_text",
     "file_listing",
 )
 
@@ -54,6 +55,10 @@ class Tables:
     def landing_text(self) -> DataFrame:
         return self.read("pos_landing_text")
 
+    @cached_property
+    def stock_landing_text(self) -> DataFrame:
+        return self.read("stock_landing_text")
+
     @cached_property
     def file_listing(self) -> DataFrame:
         return self.read("file_listing")

@@ -83,8 +83,8 @@ def test_daily_run_outputs_agree_with_its_totals(spark, data_root):
     path = f"{data_root}/sf0.01"
     out = run_folder(spark, "nightly_test")
     totals = runs.daily_run(spark, path, D, out=out).first()
-    plan = spark.read.schema(PLAN).parquet(f"{out}/plan/run_date={D}")
-    report = spark.read.parquet(f"{out}/exceptions/run_date={D}")
+    plan = runs.archived(spark, out, "plan").select(*PLAN.names)
+    report = runs.archived(spark, out, "exceptions")
     assert totals["run_date"] == D.isoformat()
     assert totals["total_order_lines"] == plan.count()
     assert totals["suppliers_processed"] == plan.select("supplier_id").distinct().count()
@@ -97,17 +97,17 @@ def test_daily_run_outputs_agree_with_its_totals(spark, data_root):
     assert _bag(plan.collect()) == _bag(want.collect())
 
     # The published JSON Lines copies hold the same rows.
-    all_orders = spark.read.schema(PLAN).json(f"{out}/all_orders/run_date={D}")
+    all_orders = spark.read.schema(PLAN).json(runs.run_output(spark, out, "all_orders_jsonl", D))
     assert _bag(all_orders.collect()) == _bag(plan.collect())
-    assert spark.read.json(f"{out}/exceptions_jsonl/run_date={D}").count() == report.count()
+    assert spark.read.json(runs.run_output(spark, out, "exceptions_jsonl", D)).count() == report.count()
 
     # Supplier outputs hold the same rows.
-    per_supplier = runs.read_supplier_outputs(spark, f"{out}/supplier_orders/run_date={D}")
+    per_supplier = runs.read_supplier_outputs(spark, runs.run_output(spark, out, "supplier_orders_jsonl", D))
     assert _bag(per_supplier.collect()) == _bag(plan.collect())
 
     # A rerun replaces d's outputs instead of adding to them.
     runs.daily_run(spark, path, D, out=out)
-    assert spark.read.parquet(f"{out}/plan/run_date={D}").count() == totals["total_order_lines"]
+    assert runs.archived(spark, out, "plan").count() == totals["total_order_lines"]
     counts = {r["dataset"]: r["row_count"] for r in runs.archive_counts(spark, out, D).collect()}
     assert counts["plan"] == counts["supplier_orders"] == totals["total_order_lines"]
     assert counts["exceptions"] == totals["exceptions_found"]
@@ -117,8 +117,8 @@ def test_summary_text_layout(spark, data_root):
     path = f"{data_root}/sf0.01"
     out = run_folder(spark, "summary_test")
     lines = [r["line"] for r in runs.run_summary(spark, path, D, out=out).orderBy("line_no").collect()]
-    plan = spark.read.schema(PLAN).parquet(f"{out}/plan/run_date={D}")
-    report = spark.read.parquet(f"{out}/exceptions/run_date={D}")
+    plan = runs.archived(spark, out, "plan").select(*PLAN.names)
+    report = runs.archived(spark, out, "exceptions")
     per = sorted((r[0], r[1]) for r in plan.groupBy("supplier_id").count().collect())
     head = [
         "=" * 48, "REPLENISHMENT RUN SUMMARY", "=" * 48, f"Date: {D}", "Execution Time: 2026-01-15 22:00:00", "",
@@ -129,5 +129,5 @@ def test_summary_text_layout(spark, data_root):
         f"Exceptions: logs/exceptions/{D}_exceptions.jsonl", "", "SUPPLIER BREAKDOWN:", "-" * 19,
     ]
     assert lines == head + [f"{s + ':':<20} {n:>5} items" for s, n in per]
-    text = spark.read.text(f"{out}/summary_text/run_date={D}").select(F.col("value")).collect()
+    text = spark.read.text(runs.run_output(spark, out, "summary_text", D)).select(F.col("value")).collect()
     assert [r[0] for r in text] == lines

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from restock.operators import demand
 from restock.plans import planning, runs
 from restock.settings import date_range, run_folder
 
@@ -39,8 +41,7 @@ def test_rerun_of_one_date_replaces_only_that_date(spark, data_root):
     everything = _bag(runs.reprocess_dates(spark, path, DATES, out=out))
     runs.reprocess_dates(spark, path, [DATES[0]], out=out)
     assert _bag(runs.reprocess_dates(spark, path, DATES[1:2], out=out)) == _bag(planning.replenishment_plan(spark, path, DATES[1]))
-    again = spark.read.parquet(f"{out}/plan")
-    assert again.count() == len(everything)
+    assert runs.published_plans(spark, out).count() == len(everything)
 
 
 def test_rerun_with_bad_stock_leaves_no_rows_of_the_date(spark, data_root, tmp_path):
@@ -53,9 +54,29 @@ def test_rerun_with_bad_stock_leaves_no_rows_of_the_date(spark, data_root, tmp_p
     stock.write.parquet(target)
     out = run_folder(spark, "reprocess_bad_stock")
     assert runs.reprocess_dates(spark, str(tmp_path), [day, DATES[1]], out=out).count() > 0
-    others = spark.read.parquet(f"{out}/plan").where(F.col("run_date") != F.lit(day)).count()
+    others = runs.published_plans(spark, out).where(F.col("run_date") != F.lit(day)).count()
     # Stock text made up for the test: every quantity of the day is unreadable.
     bad = F.when(F.col("stock_date") == F.lit(day), F.lit("n/a")).otherwise(F.col("available_quantity"))
     stock.withColumn("available_quantity", bad).write.mode("overwrite").parquet(target)
     assert runs.reprocess_dates(spark, str(tmp_path), [day], out=out).count() == 0
-    assert spark.read.parquet(f"{out}/plan").count() == others
+    assert runs.published_plans(spark, out).count() == others
+
+
+def test_failed_rerun_changes_nothing(spark, data_root, monkeypatch):
+    path = f"{data_root}/sf0.001"
+    out = run_folder(spark, "reprocess_failing")
+    runs.reprocess_dates(spark, path, DATES[:2], out=out)
+    before = _bag(runs.published_plans(spark, out))
+    assert before
+
+    def failing_plan(*args):
+        plan = demand.dated_plan(*args)
+        # One row in the middle of the job fails, as a lost disk or a bug would.
+        return plan.withColumn("supplier_name", F.when(F.crc32("sku_id") % 3 == 0, F.raise_error(F.lit("broken"))).otherwise(F.col("supplier_name")))
+
+    with monkeypatch.context() as patched:
+        patched.setattr(runs, "demand", SimpleNamespace(dated_plan=failing_plan, stock_day_failures=demand.stock_day_failures))
+        with pytest.raises(Exception, match="broken"):
+            runs.reprocess_dates(spark, path, DATES[:2], out=out)
+    assert _bag(runs.published_plans(spark, out)) == before
+    assert runs.reprocess_failures(spark, out).count() == 0
