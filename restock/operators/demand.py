@@ -184,19 +184,14 @@ def stock_day_failures(stock: DataFrame, dates: Iterable[dt.date]) -> DataFrame:
     )
 
 
-def dated_plan(
+def dated_net_demand(
     order_lines: DataFrame,
     stock: DataFrame,
     products: DataFrame,
     suppliers: DataFrame,
     dates: Iterable[dt.date],
 ) -> DataFrame:
-    """The plan of every date in one job, with a ``run_date`` column.
-
-    Demand and stock are aggregated by (date, SKU), so no date sees another's
-    data.  Dates whose stock fails the strict cast contribute no rows; list
-    them with :func:`stock_day_failures`.
-    """
+    """The need of every catalog pair on every date, with a ``run_date`` column; dates with invalid stock text are left out."""
     ds = _distinct_dates(dates)
     lines = order_lines.where(F.col("orders_date").isin(ds))
     demand = lines.groupBy(F.col("orders_date").alias("run_date"), "sku_id").agg(
@@ -212,10 +207,61 @@ def dated_plan(
     catalog = supplier_catalog(products, suppliers).withColumn(
         "run_date", F.explode(F.array(*[F.lit(d) for d in ds]))
     )
-    plan = _plan_from_totals(catalog, demand, position, ["run_date", "sku_id"])
-    plan = _finish_plan(plan, date_text(F.col("run_date")))
-    plan = plan.join(stock_day_failures(stock, ds).select("run_date"), "run_date", "left_anti")
-    return plan.select("run_date", *PLAN_COLUMNS)
+    net = _plan_from_totals(catalog, demand, position, ["run_date", "sku_id"])
+    return net.join(stock_day_failures(stock, ds).select("run_date"), "run_date", "left_anti")
+
+
+def dated_plan(
+    order_lines: DataFrame,
+    stock: DataFrame,
+    products: DataFrame,
+    suppliers: DataFrame,
+    dates: Iterable[dt.date],
+) -> DataFrame:
+    """The plan of every date in one job, with a ``run_date`` column.
+
+    Demand and stock are aggregated by (date, SKU), so no date sees another's
+    data.  Dates whose stock fails the strict cast contribute no rows; list
+    them with :func:`stock_day_failures`.
+    """
+    net = dated_net_demand(order_lines, stock, products, suppliers, dates)
+    return _finish_plan(net, date_text(F.col("run_date"))).select("run_date", *PLAN_COLUMNS)
+
+
+def safety_stock_scenarios(
+    order_lines: DataFrame,
+    stock: DataFrame,
+    products: DataFrame,
+    suppliers: DataFrame,
+    dates: Iterable[dt.date],
+    percents: Iterable[int],
+) -> DataFrame:
+    """What the plan of each date would order and cost with other safety stocks.
+
+    ``run_date, safety_percent, plan_lines, units, value``.  Demand and stock are
+    summed once; only the rule is applied again for each percentage of the
+    safety stock, rounded up to whole units.  Dates with invalid stock text have no rows.
+    """
+    ds = _distinct_dates(dates)
+    shares = F.array(*[F.lit(p) for p in sorted(set(percents))])
+    net = dated_net_demand(order_lines, stock, products, suppliers, ds).withColumn("safety_percent", F.explode(shares))
+    safety = F.ceil(F.col("safety_stock").cast("long") * F.col("safety_percent") / F.lit(100).cast("decimal(3,0)"))
+    need = raw_demand_expr(F.col("daily_demand"), safety, F.col("available_stock"), F.col("reserved_stock"))
+    quantity = F.col("order_quantity")
+    ordered = with_order_quantity(net.withColumn("raw_demand", need)).where(quantity > 0)
+    totals = ordered.groupBy("run_date", "safety_percent").agg(
+        F.count(F.lit(1)).alias("plan_lines"), F.sum(quantity).alias("units"), F.sum(quantity.cast("decimal(19,0)") * F.col("unit_price")).alias("value")
+    )
+    # A plan without rows still has totals.
+    planned = order_lines.sparkSession.createDataFrame([(d,) for d in ds], "run_date date").join(stock_day_failures(stock, ds), "run_date", "left_anti")
+    every = planned.select("run_date", F.explode(shares).alias("safety_percent")).join(totals, ["run_date", "safety_percent"], "left")
+    return every.select(
+        "run_date",
+        "safety_percent",
+        F.coalesce("plan_lines", F.lit(0)).cast("long").alias("plan_lines"),
+        F.coalesce("units", F.lit(0)).cast("long").alias("units"),
+        F.coalesce("value", F.lit(0)).cast("decimal(38,2)").alias("value"),
+    )
 
 
 def reprocess_dates(

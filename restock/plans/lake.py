@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from restock.functions import checked_int
 from restock.operators import demand, landing, listing
 from restock.schemas import ORDER_LINES_DECLARED, STOCK_TYPED
-from restock.settings import as_date
+from restock.settings import as_date, shared_dir
+from restock.sources import catalog
 from restock.tables import Tables
 
 
@@ -40,9 +41,21 @@ def ingestion_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return listing.ingestion_manifest(Tables(spark, folder).file_listing)
 
 
-def sync_partitions(spark: SparkSession, folder: str) -> DataFrame:
-    """The date partitions each feed should list: those whose directory exists, with files and bytes."""
-    return listing.listed_partitions(Tables(spark, folder).file_listing)
+def sync_partitions(spark: SparkSession, folder: str, lake_root: str | None = None, database: str = "restock_lake") -> DataFrame:
+    """Make the catalog's date partitions of both feeds match the listed directories; the partitions with files and bytes.
+
+    Both feeds are registered as tables under ``database`` over ``lake_root`` where they are
+    not yet.  Partitions whose directory is gone are dropped, new ones added.
+    """
+    root = lake_root or f"{shared_dir(spark)}/lake"
+    tables = catalog.create_feed_tables(spark, f"{root}/raw/orders", f"{root}/raw/stock", database)
+    listed = listing.listed_partitions(Tables(spark, folder).file_listing)
+    # One row per feed and calendar date.
+    dates = listed.select("feed", "partition_date").collect()
+    for feed, table in tables.items():
+        catalog.set_partition_dates(spark, table, {r.partition_date for r in dates if r.feed == feed})
+    present = [(feed, d) for feed, table in tables.items() for d in catalog.partition_dates(spark, table)]
+    return listed.join(spark.createDataFrame(present, "feed string, partition_date date"), ["feed", "partition_date"])
 
 
 def feed_completeness(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from restock.operators import demand, exceptions, forecast, history, master, rollforward
+from restock.operators import assortment, demand, exceptions, forecast, history, master, rollforward
 from restock.settings import HISTORY_END, HISTORY_START, as_date, history_dates, shared_dir
 from restock.tables import Tables
 
@@ -281,3 +281,45 @@ def multi_day_replenishment(spark: SparkSession, folder: str, start=None, end=No
     first = as_date(start, HISTORY_START)
     last = as_date(end, HISTORY_END)
     return rollforward.multi_day_replenishment(t.order_lines, t.stock, t.products, t.suppliers, first, last)
+
+
+# --- product control -------------------------------------------------------
+
+
+def abc_classification(spark: SparkSession, folder: str) -> DataFrame:
+    """Products in classes A, B and C by their share of sales value."""
+    t = _t(spark, folder)
+    shared_dir(spark)
+    return assortment.abc_classes(t.order_lines, t.products)
+
+
+def recommended_safety_stock(spark: SparkSession, folder: str, z: float = assortment.SERVICE_Z) -> DataFrame:
+    """Safety stock that demand swings and lead times call for, next to the level now set."""
+    t = _t(spark, folder)
+    return assortment.recommended_safety_stock(t.order_lines, t.products, t.suppliers, z)
+
+
+def safety_stock_scenarios(spark: SparkSession, folder: str, dates=None, percents=(0, 50, 100, 150, 200)) -> DataFrame:
+    """Plan lines, units and value of each date under lower and higher safety stock."""
+    t = _t(spark, folder)
+    ds = [as_date(d) for d in dates or history_dates()]
+    return demand.safety_stock_scenarios(t.order_lines, t.stock, t.products, t.suppliers, ds, percents)
+
+
+def stock_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's end-of-day stock against the day before minus units sold."""
+    t = _t(spark, folder)
+    return assortment.stock_reconciliation(t.stock, t.order_lines)
+
+
+def supplier_delivery_check(spark: SparkSession, folder: str, dates=None) -> DataFrame:
+    """For every order placed on ``dates`` whether its goods arrived after the supplier's lead time."""
+    t = _t(spark, folder)
+    orders = demand.reprocess_dates(t.order_lines, t.stock, t.products, t.suppliers, [as_date(d) for d in dates or history_dates()])
+    return assortment.delivery_check(orders, t.suppliers, t.stock, t.order_lines)
+
+
+def unknown_sku_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Mistyped SKU codes of the order history with the products they mean."""
+    t = _t(spark, folder)
+    return assortment.unknown_sku_repairs(t.order_lines, t.products)

@@ -540,6 +540,62 @@ SELECT {PLAN_COLUMNS} FROM plan WHERE order_quantity > 0 AND supplier_id = 'SUP_
 """
 
 # Query name -> reference SQL.
+ABC_CLASSIFICATION = """
+WITH sold AS (
+  SELECT p.sku_id, CAST(COALESCE(u.units, 0) AS BIGINT) AS units,
+         GREATEST(COALESCE(CAST(COALESCE(u.units, 0) * p.price AS DECIMAL(38,2)), 0), 0) AS sales_value
+  FROM (SELECT sku_id, MAX(unit_price) AS price FROM product_master GROUP BY sku_id) p
+  LEFT JOIN (SELECT sku_id, SUM(quantity_ordered) AS units FROM pos_order_lines GROUP BY sku_id) u ON u.sku_id = p.sku_id),
+ranked AS (
+  SELECT *, COALESCE(SUM(sales_value) OVER (ORDER BY sales_value DESC, sku_id
+                                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS value_before,
+         SUM(sales_value) OVER () AS total
+  FROM sold)
+SELECT sku_id, units, CAST(sales_value AS DECIMAL(38,2)) AS sales_value, CAST(value_before AS DECIMAL(38,2)) AS value_before,
+       CASE WHEN sales_value = 0 THEN 'C' WHEN value_before * 100 < total * 80 THEN 'A'
+            WHEN value_before * 100 < total * 95 THEN 'B' ELSE 'C' END AS abc_class
+FROM ranked
+"""
+
+# Every product gets a row for every day here, so that mean and deviation are the plain aggregates.
+RECOMMENDED_SAFETY_STOCK = """
+WITH days AS (SELECT CAST(UNNEST(generate_series(MIN(orders_date), MAX(orders_date), INTERVAL 1 DAY)) AS DATE) AS day FROM pos_order_lines),
+daily AS (SELECT sku_id, orders_date AS day, SUM(quantity_ordered) AS units FROM pos_order_lines GROUP BY ALL),
+filled AS (SELECT p.sku_id, COALESCE(d.units, 0) AS units
+           FROM (SELECT DISTINCT sku_id FROM product_master) p CROSS JOIN days LEFT JOIN daily d ON d.sku_id = p.sku_id AND d.day = days.day),
+spread AS (SELECT sku_id, AVG(units) AS mean, STDDEV_POP(units) AS sd FROM filled GROUP BY sku_id),
+lead AS (SELECT p.sku_id, MAX(p.safety_stock) AS safety, GREATEST(COALESCE(MAX(s.lead_time_days), 2), 0) AS days
+         FROM product_master p LEFT JOIN supplier_master s ON s.supplier_id = p.supplier_id GROUP BY p.sku_id)
+SELECT sku_id, CAST(mean AS DOUBLE) AS avg_daily_units, sd AS sd_daily_units, CAST(days AS INTEGER) AS lead_time_days,
+       safety AS current_safety_stock, 1.645 * sd * SQRT(days) AS recommended_safety_stock
+FROM spread JOIN lead USING (sku_id)
+"""
+
+STOCK_RECONCILIATION = f"""
+WITH days AS (
+  SELECT sku_id, stock_date, SUM({_lenient('available_quantity')}) AS units, LIST_SORT(LIST(DISTINCT warehouse_id)) AS warehouses
+  FROM stock_snapshots WHERE sku_id IS NOT NULL GROUP BY ALL
+  HAVING COUNT(*) = SUM(CASE WHEN TRY_CAST({_lenient('available_quantity')} AS INTEGER) IS NULL THEN 0 ELSE 1 END)),
+sold AS (SELECT sku_id, orders_date, SUM(quantity_ordered) AS units FROM pos_order_lines GROUP BY ALL)
+SELECT t.sku_id, t.stock_date, CAST(y.units AS BIGINT) AS opening, CAST(COALESCE(s.units, 0) AS BIGINT) AS sold,
+       CAST(t.units AS BIGINT) AS closing, CAST(t.units - y.units + COALESCE(s.units, 0) AS BIGINT) AS unexplained
+FROM days t JOIN days y ON y.sku_id = t.sku_id AND y.stock_date + INTERVAL 1 DAY = t.stock_date AND y.warehouses = t.warehouses
+LEFT JOIN sold s ON s.sku_id = t.sku_id AND s.orders_date = t.stock_date
+"""
+
+UNKNOWN_SKU_REPAIRS = r"""
+WITH known AS (SELECT DISTINCT sku_id FROM product_master),
+unknown AS (SELECT sku_id, COUNT(*) AS line_count, COALESCE(SUM(quantity_ordered), 0) AS units
+            FROM pos_order_lines WHERE sku_id IS NOT NULL AND sku_id NOT IN (SELECT sku_id FROM known) GROUP BY sku_id),
+codes AS (SELECT sku_id, TRANSLATE(TRIM(sku_id, E' \t\r\n'), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS code
+          FROM (SELECT sku_id FROM known UNION SELECT sku_id FROM unknown))
+SELECT u.sku_id, u.line_count, CAST(u.units AS BIGINT) AS units, COUNT(k.sku_id) AS candidates,
+       CASE WHEN COUNT(k.sku_id) = 1 THEN MIN(k.sku_id) END AS product_sku_id
+FROM unknown u JOIN codes c ON c.sku_id = u.sku_id
+LEFT JOIN (SELECT known.sku_id, code FROM known JOIN codes USING (sku_id)) k ON k.code = c.code
+GROUP BY u.sku_id, u.line_count, u.units
+"""
+
 REFERENCE_SQL = {
     "sku_daily_demand": SKU_DAILY_DEMAND,
     "stock_position": STOCK_POSITION,
@@ -595,4 +651,8 @@ REFERENCE_SQL = {
     "export_stock_feed": EXPORT_STOCK_FEED,
     "export_plan_by_supplier": EXPORT_PLAN_BY_SUPPLIER,
     "read_archived_orders": READ_ARCHIVED_ORDERS,
+    "abc_classification": ABC_CLASSIFICATION,
+    "recommended_safety_stock": RECOMMENDED_SAFETY_STOCK,
+    "stock_reconciliation": STOCK_RECONCILIATION,
+    "unknown_sku_repairs": UNKNOWN_SKU_REPAIRS,
 }

@@ -9,9 +9,10 @@ from contextlib import redirect_stdout
 from pyspark.sql import functions as F
 
 from restock.operators import exceptions
+from restock.plans import lake as lake_jobs
 from restock.plans import planning
 from restock.settings import run_folder
-from restock.sources import lake
+from restock.sources import catalog, lake
 from restock.tables import Tables
 
 
@@ -49,3 +50,20 @@ def test_repeats_are_cut_into_chunks(spark, monkeypatch):
     monkeypatch.setattr(exceptions, "REPEATS_AT_ONCE", 10)
     rows = spark.createDataFrame([("a", 25), ("b", 10), (None, 1)], "sku_id string, n long")
     assert {r.sku_id: r["count"] for r in exceptions.repeated(rows, "n").groupBy("sku_id").count().collect()} == {"a": 25, "b": 10, None: 1}
+
+
+def test_partitions_follow_the_listed_directories(spark, data_root, tmp_path):
+    listed = Tables(spark, f"{data_root}/sf0.001").file_listing
+    gone = dt.date(2026, 1, 10)
+
+    def synced(files, folder):
+        files.write.parquet(f"{folder}/file_listing.parquet")
+        rows = lake_jobs.sync_partitions(spark, folder, run_folder(spark, "synced_lake"), "synced_feeds").collect()
+        for feed, table in (("orders", catalog.ORDERS_TABLE), ("stock", catalog.STOCK_TABLE)):
+            assert catalog.partition_dates(spark, f"synced_feeds.{table}") == {r.partition_date for r in rows if r.feed == feed}
+        return {(r.feed, r.partition_date) for r in rows}
+
+    before = synced(listed, f"{tmp_path}/before")
+    assert ("orders", gone) in before
+    assert synced(listed.where(~F.col("path").contains(f"orders_date={gone}")), f"{tmp_path}/after") == before - {("orders", gone)}
+    assert synced(listed, f"{tmp_path}/again") == before
