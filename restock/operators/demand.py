@@ -372,3 +372,17 @@ def plan_changes(before_plan: DataFrame, after_plan: DataFrame) -> DataFrame:
     return both.where(~F.col("quantity_before").eqNullSafe(F.col("quantity_after"))).select(
         "supplier_id", "sku_id", "quantity_before", "quantity_after", change.alias("change")
     )
+
+
+def quantity_differences(sent: DataFrame, corrected: DataFrame) -> DataFrame:
+    """Per date, supplier and SKU the units ordered in two dated plans, where they differ.
+
+    ``run_date, supplier_id, sku_id, quantity_sent, quantity_corrected, difference``.
+    """
+    keys = ["run_date", "supplier_id", "sku_id"]
+    zero = F.lit(0).cast("long")
+    both = sent.select(*keys, F.col("order_quantity").alias("sent"), zero.alias("corrected")).unionByName(
+        corrected.select(*keys, zero.alias("sent"), F.col("order_quantity").alias("corrected"))
+    )
+    sums = both.groupBy(*keys).agg(F.sum("sent").alias("quantity_sent"), F.sum("corrected").alias("quantity_corrected"))
+    return sums.withColumn("difference", F.col("quantity_corrected") - F.col("quantity_sent")).where("difference <> 0")

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from restock.operators import assortment, demand, exceptions, forecast, history, master, rollforward
+from restock.operators import allocation, assortment, demand, exceptions, forecast, history, master, rollforward
 from restock.settings import HISTORY_END, HISTORY_START, as_date, history_dates, shared_dir
 from restock.tables import Tables
 
@@ -323,3 +323,9 @@ def unknown_sku_repairs(spark: SparkSession, folder: str) -> DataFrame:
     """Mistyped SKU codes of the order history with the products they mean."""
     t = _t(spark, folder)
     return assortment.unknown_sku_repairs(t.order_lines, t.products)
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products that customers buy together, with how far beyond chance."""
+    t = _t(spark, folder)
+    return allocation.bought_together(t.order_lines, t.products)

@@ -19,11 +19,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
+from restock.functions import is_invalid_int_text, lenient_int
 from restock.operators import demand, exceptions, landing, master
-from restock.schemas import EXCEPTIONS, PLAN, PLAN_COLUMNS, SUMMARY_LINES, VIOLATIONS
+from restock.schemas import EXCEPTIONS, ORDER_LINES_DECLARED, PLAN, PLAN_COLUMNS, STOCK_TYPED, SUMMARY_LINES, VIOLATIONS
 from restock.settings import as_date, history_dates, run_folder
 from restock.sources import lake, landed_lake
-from restock.sources.published import Run, current_folder, read_current
+from restock.sources.published import Run, current_folder, current_parts, read_current
 from restock.tables import Tables
 
 SUMMARY_TITLE = "REPLENISHMENT RUN SUMMARY"
@@ -130,6 +131,56 @@ def ingest_order_feed(spark: SparkSession, folder: str, out: str | None = None)
     return land_orders(spark, t.order_lines, t.landing_text, _out(spark, out, "ingest"))
 
 
+ORDERS_TABLE = StructType([*ORDER_LINES_DECLARED.fields[:-1], StructField("order_date", StringType(), True), ORDER_LINES_DECLARED["orders_date"]])
+STOCK_TABLE = StructType([*STOCK_TYPED.fields[:-1], StructField("file_stock_date", StringType(), True), STOCK_TYPED["stock_date"]])
+REJECTED = StructType([StructField(n, StringType(), True) for n in ("warehouse_id", "sku_id", "column_name", "value", "source_file")] + [STOCK_TYPED["stock_date"]])
+
+
+def compact_feeds(spark: SparkSession, orders_root: str, stock_root: str, out: str, dates: list[dt.date] | None = None) -> DataFrame:
+    """Rewrite the raw text feeds (of ``dates``) as typed columnar tables by date under ``out``.
+
+    Files are of even size, however many stores a day has.  Stock quantities that
+    are no integers become NULL and are listed, with their rows, by
+    :func:`rejected_quantities`.  A date converted again replaces that date only.
+    Returns ``feed, partition_date, row_count, units, rejected_values`` of all dates, read back.
+    """
+    orders = lake.read_orders_jsonl(spark, orders_root)
+    stock = lake.read_stock_csv(spark, stock_root)
+    if dates is not None:
+        orders, stock = orders.where(F.col("orders_date").isin(dates)), stock.where(F.col("stock_date").isin(dates))
+    columns = ("available_quantity", "reserved_quantity")
+    typed = stock.withColumns({c: lenient_int(F.col(c), "int") for c in columns})
+    texts = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns]))
+    rejected = stock.select("*", texts.alias("q")).where(is_invalid_int_text(F.col("q.value"), "int")).select("warehouse_id", "sku_id", "q.*", "source_file", "stock_date")
+    for root, table, schema, column, others in (
+        ("orders", orders, ORDERS_TABLE, "orders_date", {}),
+        ("stock", typed, STOCK_TABLE, "stock_date", {"rejected": rejected}),
+    ):
+        run = Run(spark, f"{out}/{root}")
+        run.write("rows", table.select(*schema.names).hint("rebalance", F.col(column)), column)
+        for name, rows in others.items():
+            run.write(name, rows)
+        run.record(spark.read.schema(schema).parquet(run.folder("rows")).select(F.col(column).cast("string").alias("part")))
+    refused = rejected_quantities(spark, out).groupBy("stock_date").agg(F.count(F.lit(1)).alias("rejected_values"))
+    stocks = compacted(spark, out, "stock").groupBy("stock_date").agg(F.count(F.lit(1)).alias("row_count"), F.sum("available_quantity").alias("units"))
+    lines = compacted(spark, out, "orders").groupBy("orders_date").agg(F.count(F.lit(1)).alias("row_count"), F.sum("quantity_ordered").alias("units"))
+    zero = F.lit(0).cast("long")
+    return lines.select(F.lit("orders").alias("feed"), F.col("orders_date").alias("partition_date"), "row_count", F.coalesce("units", zero).alias("units"), zero.alias("rejected_values")).union(
+        stocks.join(refused, "stock_date", "left").select(F.lit("stock"), "stock_date", "row_count", F.coalesce("units", zero), F.coalesce("rejected_values", zero))
+    )
+
+
+def compacted(spark: SparkSession, out: str, feed: str) -> DataFrame:
+    """A compacted feed (``orders`` or ``stock``), every date as last converted."""
+    schema = ORDERS_TABLE if feed == "orders" else STOCK_TABLE
+    return read_current(spark, f"{out}/{feed}", "rows", schema, schema.names[-1])
+
+
+def rejected_quantities(spark: SparkSession, out: str) -> DataFrame:
+    """The stock quantity texts that :func:`compact_feeds` could not convert, with their rows."""
+    return read_current(spark, f"{out}/stock", "rejected", REJECTED, "stock_date")
+
+
 # --- master data -----------------------------------------------------------
 
 
@@ -273,6 +324,11 @@ def published_plans(spark: SparkSession, out: str) -> DataFrame:
     return read_current(spark, out, "plan", DATED_PLAN, "run_date")
 
 
+def published_dates(spark: SparkSession, out: str) -> list[dt.date]:
+    """The dates that were planned under ``out``, failed ones included: one for each calendar date."""
+    return sorted(dt.date.fromisoformat(r.part) for r in current_parts(spark, out).select("part").collect())
+
+
 def reprocess_dates(spark: SparkSession, folder: str, dates=None, out: str | None = None) -> DataFrame:
     """Recompute the plan of each listed date from the raw partitions, in one job.
 
