@@ -215,13 +215,14 @@ def scan_text(text: str | None, automaton: LicenseAutomaton) -> tuple:
 
 
 def with_license_scan(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``license_scan``, a struct of what stands in every whole text.
+    """``docs`` with ``license_scan`` (in place of a column of that name), a struct of what stands in every whole text.
 
     n_words; n_base, first_word and last_word: number of phrase places, and the
     smallest and largest index of their first words (null without one);
     base_labels and labels: labels of the phrases, and with those of templates;
     score: 0 without a notice, 0.5 for a phrase alone, else the largest covered
-    share of a template; spans: the template spans.  Null texts have no words.
+    share of a template; spans: the template spans.  Null texts have no words,
+    and repeated rows each keep their row.
     """
 
     @F.pandas_udf(SCAN_TYPE)

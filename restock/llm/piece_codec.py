@@ -92,7 +92,13 @@ class PieceEncoder(dict):
 
 
 def with_piece_ids(docs: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
-    """``docs`` with ``piece_ids`` (array of int) for every whole text; null texts count as empty."""
+    """``docs`` with ``piece_ids`` (array of int), in place of a column of that name, for every whole text.
+
+    Null texts count as empty, and repeated rows each keep their row.  The vocabulary
+    is of the byte-pair kind, whose own encoder merges pairs in a fixed order; here each
+    word takes its most probable pieces.  Texts decode exactly, but the ids often
+    differ from that encoder's, so they suit models trained on ids made here.
+    """
     held = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     @F.pandas_udf("array<int>")

@@ -3,9 +3,9 @@
 Fixed rules come first (too few words, mostly repeated passages).  The others
 compare a document with its peers: per language and source, mergeable quantile
 sketches hold how each measure is spread, and a document far above the upper
-quartile of its group is rejected.  Small groups use the merged sketches of
-their language, and small languages those of the whole corpus, so every
-document has limits.  All of it is built-in column work.
+quartile of its group is rejected.  The limits of a group are blended with those
+of its language, and these with those of the whole corpus, the more the smaller
+the group, so every document has limits.  All of it is built-in column work.
 """
 
 from __future__ import annotations
@@ -20,8 +20,10 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 # A limit stands this many interquartile ranges above the upper quartile.
 SPREADS = 6.0
-# Documents that a group or a language needs for limits of its own.
-MIN_DOCUMENTS = 100
+# A group of this many documents has limits halfway between its own and those of its language, a language
+# halfway to those of the corpus.  Larger ones rely on themselves, so that no single document tips the scale.
+# Limits are blended as ratios: a wide limit of mixed peers then says little against a narrow one.
+BLENDED_DOCUMENTS = 100
 # Sketch size; rank errors stay below a tenth of a percent.
 SKETCH_K = 4096
 # Measures compared with the group, each with the least interquartile range to assume:
@@ -91,10 +93,16 @@ def group_limits(measured: DataFrame) -> DataFrame:
     corpus = langs.agg(*[F.kll_merge_agg_double(f"lang_{k}", F.lit(SKETCH_K)).alias(f"corpus_{k}") for k in MEASURES])
     both = groups.join(langs, groups["lang"].eqNullSafe(langs["of"])).crossJoin(corpus)
 
+    def own_limit(sketch: str, least: float) -> Column:
+        low, high = (F.kll_sketch_get_quantile_double(F.col(sketch), F.lit(q)) for q in (0.25, 0.75))
+        return high + SPREADS * F.greatest(high - low, F.lit(least))
+
     def limit(k: str, least: float) -> Column:
-        sketch = F.when(F.col("n") >= MIN_DOCUMENTS, F.col(k)).when(F.col("lang_n") >= MIN_DOCUMENTS, F.col(f"lang_{k}")).otherwise(F.col(f"corpus_{k}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        return (high + SPREADS * F.greatest(high - low, F.lit(least))).alias(f"most_{k}")
+        blended = own_limit(f"corpus_{k}", least)
+        for sketch, n in ((f"lang_{k}", F.col("lang_n")), (k, F.col("n"))):
+            weight = n / (n + BLENDED_DOCUMENTS)
+            blended = F.pow(own_limit(sketch, least), weight) * F.pow(blended, 1 - weight)
+        return blended.alias(f"most_{k}")
 
     return written(both.select("lang", "source", *[limit(k, least) for k, least in MEASURES.items()]), "group-limits")
 

@@ -58,9 +58,10 @@ def text_counts(texts: list[str], vocabulary: PieceVocabulary) -> list[tuple[int
 
 
 def with_token_counts(docs: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
-    """``docs`` with ``token_counts``: a struct of n_pre_tokens and n_tokens (long) for every whole text.
+    """``docs`` with ``token_counts`` (in place of a column of that name): n_pre_tokens and n_tokens (long) of every whole text.
 
-    Null and empty texts have the one token of the leading space.
+    Null and empty texts have the one token of the leading space.  Of segmentations
+    with equal scores the one whose last piece is longest counts.  Repeated rows each keep their row.
     """
     held = docs.sparkSession.sparkContext.broadcast(vocabulary)
 

@@ -166,15 +166,20 @@ class WordEncoder(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        # Texts that spell out an added token, which the tokenizer knows as a whole, are not cut.
+        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(map(re.escape, added)) or r"(?!)")
         self.kind = "H" if width == 2 else "I"
         self.tails: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as bytes."""
         split = []
+        whole = self.ids({text for text in texts if self.added.search(text)})
         for text in texts:
-            if WIDE_SPACE.search(text):
+            if text in whole:
+                split.append((text, []))
+            elif WIDE_SPACE.search(text):
                 first, *words = WORD_START.split(text)
                 split.append((first, [w[1:] for w in words]))
             else:
@@ -189,7 +194,7 @@ class WordEncoder(dict):
         for word, (stem, *tails) in new.items():
             if tails:
                 self[word] = self[stem] + b"".join(map(self.tails.__getitem__, tails))
-        starts = self.ids({first for first, _ in split})
+        starts = whole | self.ids({first for first, _ in split if first not in whole})
         return [starts[first] + b"".join(map(self.__getitem__, words)) for first, words in split]
 
     def ids(self, pieces: set[str], before: str = "") -> dict[str, bytes]:

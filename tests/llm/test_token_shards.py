@@ -15,7 +15,7 @@ from restock.llm import token_shards as ts
 # Texts made up for the test: runs of white space, odd characters, contractions, a special token's string.
 TEXTS = [
     "Hello world, it's  me.\n\nAgain   and again \n x", "", None, " leading", "trailing  ", "a\tb c  d", "don't 's 123 4a5",
-    "<|endoftext|> is text", "naïve 日本語 \U0001f600 ok", "x" * 5000, " \n \n ", "one\x1ctwo \x1c three", "Hello world, it's  me.\n\nAgain   and again \n x",
+    "<|endoftext|> at the start", "in<|endoftext|>the middle, \n<|endoftext|>\n .<|endoftext|>, and the end <|endoftext|>", "<|endoftext|>", "<|endoftext |>", "naïve 日本語 \U0001f600 ok", "x" * 5000, " \n \n ", "one\x1ctwo \x1c three", "Hello world, it's  me.\n\nAgain   and again \n x",
 ]
 
 
@@ -27,7 +27,6 @@ def tokenizer_json() -> str:
 
 def expected(tokenizer_json: str, texts) -> list[list[int]]:
     t = Tokenizer.from_str(tokenizer_json)
-    t.encode_special_tokens = True
     return [[*e.ids, 2] for e in t.encode_batch([x or "" for x in texts], add_special_tokens=False)]
 
 
