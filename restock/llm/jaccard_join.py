@@ -77,11 +77,11 @@ def frequent_counters(docs: DataFrame) -> np.ndarray:
     """For each counter whether its shingles are frequent, counted over all documents."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles, total = Shingles(), np.zeros(COUNTERS, np.int32)
+        shingles, total = Shingles(), np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            for text in batch.column("text"):
-                np.add.at(total, shingles.of(text.as_py()) >> np.uint64(44), 1)
-        rows = total.reshape(-1, COUNTER_ROW)
+            held = [shingles.of(text.as_py()) >> np.uint64(44) for text in batch.column("text")]
+            total += np.bincount(np.concatenate([np.empty(0, np.uint64), *held]).astype(np.int64), minlength=COUNTERS)
+        rows = total.astype(np.int32).reshape(-1, COUNTER_ROW)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(rows))), pa.array([r.tobytes() for r in rows], pa.binary())], ["row", "counts"])
 
     def added(rows: pa.Table) -> pa.Table:
@@ -268,7 +268,9 @@ def similar_sets(docs: DataFrame, signatures: DataFrame) -> DataFrame:
     met = distinct.select(F.explode("first").alias("group"), F.col("set_key").alias("node"))
     # Copies meet under many shingles; groups of the same members are one.
     groups = met.groupBy("group").agg(F.sort_array(F.collect_list("node")).alias("nodes")).filter(F.size("nodes") > 1).select("nodes").distinct()
-    shared = groups.select(F.xxhash64("nodes").alias("group"), F.size("nodes").alias("n"), F.explode("nodes").alias("node"))
+    # Number and size are taken before the members are spread, once for each group.
+    numbered = groups.select(F.xxhash64("nodes").alias("group"), F.size("nodes").alias("n"), "nodes")
+    shared = numbered.select("group", "n", F.explode("nodes").alias("node"))
     described = shared.join(distinct.select(F.col("set_key").alias("node"), "n_shingles", "classes"), "node")
     roots = written(component_roots(_grouped(described, "n", _possible, "n_shingles classes")), "regions")
     regions = roots.union(roots.select("root", "root").distinct()).toDF("node", "group")
