@@ -138,12 +138,23 @@ class Members:
                 self.links.append((int(self.keys[one]), int(self.keys[other])))
                 self.part[self.part == self.part[other]] = self.part[one]
 
+    def stars(self) -> np.ndarray:
+        """The connected members as pairs of the smallest key of their part and each other one.
+
+        Groups with the same members give the same pairs, and components are found in few rounds.
+        """
+        parts, at = np.unique(self.part, return_inverse=True)
+        smallest = np.full(len(parts), np.iinfo(np.int64).max)
+        np.minimum.at(smallest, at, self.keys)
+        others = smallest[at] != self.keys
+        return np.stack([smallest[at][others], self.keys[others]], axis=1)
+
     def apart(self, one: int, others: np.ndarray) -> np.ndarray:
         return others[self.part[others] != self.part[one]]
 
 
-def possible_links(keys: np.ndarray, sizes: np.ndarray, classes: list[bytes]) -> list[tuple[int, int]]:
-    """Links that connect all members whose class counts allow the similarity."""
+def possible_links(keys: np.ndarray, sizes: np.ndarray, classes: list[bytes]) -> np.ndarray:
+    """Pairs that connect all members whose class counts allow the similarity."""
     order = np.argsort(sizes, kind="stable")
     members, sizes = Members(keys[order]), sizes[order]
     counts = [np.frombuffer(classes[i], np.uint8) for i in order]
@@ -157,7 +168,7 @@ def possible_links(keys: np.ndarray, sizes: np.ndarray, classes: list[bytes]) ->
         if len(others):
             differing = np.abs(table[others - begin] - table[i - begin]).sum(axis=1)
             members.link(i, others[(100 + PERCENT) * differing <= (100 - PERCENT) * (sizes[i] + sizes[others])])
-    return members.links
+    return members.stars()
 
 
 class Region(Members):
@@ -246,22 +257,22 @@ def _links(table: pa.Table, ends: list[int], joined) -> pa.RecordBatch:
     for end in ends:
         keys, first = np.unique(nodes[start:end], return_index=True)
         if len(keys) > 1:
-            links += joined(keys, *[v.take(pa.array(first + start)) for v in values])
+            links.append(joined(keys, *[v.take(pa.array(first + start)) for v in values]))
         start = end
-    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    a, b = np.concatenate([np.empty((0, 2), np.int64), *links]).T
     return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
 
-def _possible(keys: np.ndarray, sizes: pa.ChunkedArray, classes: pa.ChunkedArray) -> list[tuple[int, int]]:
+def _possible(keys: np.ndarray, sizes: pa.ChunkedArray, classes: pa.ChunkedArray) -> np.ndarray:
     return possible_links(keys, sizes.to_numpy(), classes.to_pylist())
 
 
-def _similar(keys: np.ndarray, sets: pa.ChunkedArray) -> list[tuple[int, int]]:
-    return Region(keys, [np.frombuffer(s, np.uint64) for s in sets.to_pylist()]).links
+def _similar(keys: np.ndarray, sets: pa.ChunkedArray) -> np.ndarray:
+    return Region(keys, [np.frombuffer(s, np.uint64) for s in sets.to_pylist()]).stars()
 
 
 def similar_sets(docs: DataFrame, signatures: DataFrame) -> DataFrame:
-    """Links (a, b) between keys of similar sets that connect all sets which similar ones lead to."""
+    """Pairs (a, b) of set keys that connect all sets which similar ones lead to."""
     distinct = written(
         signatures.filter("n_shingles > 0").groupBy("set_key").agg(F.min("key").alias("key"), F.first(F.struct("n_shingles", "classes", "first")).alias("s")).select("set_key", "key", "s.*"), "distinct-sets"
     )
