@@ -167,17 +167,16 @@ class WordEncoder(dict):
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         # Texts that spell out an added token, which the tokenizer knows as a whole, are not cut.
-        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.added = re.compile("|".join(map(re.escape, added)) or r"(?!)")
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.kind = "H" if width == 2 else "I"
         self.tails: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as bytes."""
         split = []
-        whole = self.ids({text for text in texts if self.added.search(text)})
+        whole = self.ids({text for text in texts if any(token in text for token in self.added)})
         for text in texts:
-            if text in whole:
+            if whole and text in whole:
                 split.append((text, []))
             elif WIDE_SPACE.search(text):
                 first, *words = WORD_START.split(text)
