@@ -62,6 +62,32 @@ def test_chains_of_fingerprints(spark):
     assert {tuple(sorted(r)) for r in one.collect() if r.a != r.b} == {tuple(sorted((a, b))) for a in values for b in values if a != b and ((a ^ b) & (1 << 64) - 1).bit_count() == 1}
 
 
+def test_links_of_crowded_halves(spark):
+    draw = random.Random(11)
+    base = draw.getrandbits(64)
+    values = {base} | {draw.getrandbits(64) for _ in range(40)}
+    for _ in range(250):  # neighbours that share their upper, their lower or neither half
+        bits = draw.choice([range(32), range(32, 64), range(64)])
+        values.add(draw.choice(sorted(values)) ^ sum(1 << b for b in draw.sample(bits, draw.randint(1, 3))))
+    values = sorted(values)
+    signed = [v - (v >> 63 << 64) for v in values]
+    prints = spark.createDataFrame([(v,) for v in signed], "fingerprint long")
+    want = slow_groups(dict(enumerate(values)))
+    for crowded in (1000, 8, 0):
+        links = [(signed.index(r.a), signed.index(r.b)) for r in simhash.fingerprint_links(prints, 2, crowded).collect()]
+        assert all((values[a] ^ values[b]).bit_count() <= 2 for a, b in links)
+        root = {i: i for i in range(len(values))}
+        for _ in values:
+            low = {i: min([root[i], *(root[a] for a, b in links if b == i), *(root[b] for a, b in links if a == i)]) for i in root}
+            if low == root:
+                break
+            root = low
+        assert root == want
+        one = {frozenset(r) for r in simhash.fingerprint_links(prints, 1, crowded).collect()}
+        assert one == {frozenset((signed[i], signed[j])) for i in range(len(values)) for j in range(i) if (values[i] ^ values[j]).bit_count() == 1}
+        assert simhash.fingerprint_links(prints, 0, crowded).count() == 0
+
+
 def test_null_ids_repeats_and_no_rows(spark):
     docs = spark.createDataFrame([(None, "a b c d"), (None, "e f g h"), (4, "a b c d"), (4, "a b c d"), (None, "e f g h")], "doc_id long, text string")
     assert sorted((r.doc_id, r.text) for r in simhash.drop_near_duplicates(docs).collect() if r.doc_id) == [(4, "a b c d")]
