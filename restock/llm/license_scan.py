@@ -5,11 +5,16 @@ streams through it word by word; the automaton always knows the longest run up
 to the current word that stands in each template, so a short notice is found
 where a longer one goes on with its words.  Long runs of one template are
 chained in order, and the share of the template they cover is its score.
+Licences share most of their words with their relatives, so of two licences
+found in the same place only the one that explains more of the text counts.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
+from functools import cache
+from importlib.resources import files
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -25,7 +30,7 @@ PHRASES = {
     "mit license": "mit",
 }
 
-# Notices and grants by SPDX identifier, as their publishers word them.
+# Notices and grants by SPDX identifier, as their publishers word them; full texts of the longer licences are in ``licenses``.
 TEMPLATES = {
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0",
@@ -42,6 +47,33 @@ TEMPLATES = {
         is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of
         MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details.""",
     ],
+    "GPL-2.0": [
+        "licensed under the GNU General Public License, version 2",
+        """This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as
+        published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version. This program
+        is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of
+        MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details.""",
+    ],
+    "LGPL-3.0": [
+        "licensed under the GNU Lesser General Public License, version 3",
+        """This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License
+        as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version. This
+        library is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of
+        MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU Lesser General Public License for more details.""",
+    ],
+    "LGPL-2.1": [
+        """This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License
+        as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version. This
+        library is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of
+        MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU Lesser General Public License for more details.""",
+    ],
+    "AGPL-3.0": [
+        "licensed under the GNU Affero General Public License, version 3",
+        """This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License
+        as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version. This
+        program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of
+        MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU Affero General Public License for more details.""",
+    ],
     "MIT": [
         """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation
         files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy,
@@ -49,12 +81,20 @@ TEMPLATES = {
         is furnished to do so, subject to the following conditions: The above copyright notice and this permission notice shall be
         included in all copies or substantial portions of the Software.""",
     ],
-    "BSD-3-Clause": [
+    "BSD-2-Clause": [
         """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following
         conditions are met: Redistributions of source code must retain the above copyright notice, this list of conditions and the
         following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the
         following disclaimer in the documentation and/or other materials provided with the distribution.""",
     ],
+    "BSD-3-Clause": [
+        """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following
+        conditions are met: Redistributions of source code must retain the above copyright notice, this list of conditions and the
+        following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the
+        following disclaimer in the documentation and/or other materials provided with the distribution. Neither the name of the
+        copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without
+        specific prior written permission.""",
+    ],
     "ISC": [
         """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,
         provided that the above copyright notice and this permission notice appear in all copies.""",
@@ -66,10 +106,17 @@ TEMPLATES = {
     "CC-BY-4.0": ["Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "CC0-1.0": [
+        """To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work""",
+        """To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this software
+        to the public domain worldwide. This software is distributed without any warranty.""",
+    ],
 }
 # A run shorter than this many words is chance; a template is found when its chained runs cover this share.
 MIN_RUN = 5
 MIN_COVERED = 0.8
+# In a long licence phrases recur; runs under this share of it do not tell where in the licence they stand.
+MIN_SHARE = 0.02
 
 SCAN_TYPE = "n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double, spans array<struct<label: string, first: long, last: long, covered: double>>"
 
@@ -170,23 +217,63 @@ class LicenseAutomaton:
 
     def spans(self, words: list[bytes]) -> list[tuple[str, int, int, float]]:
         """Template spans in a text: label, first and last word, share of the template covered."""
-        spans = []
+        spans: list[Span] = []
         for template, runs in self.runs(words).items():
             size = self.sizes[template]
             chain: list[tuple[int, int, int]] = []
 
             def finish(chain=chain, template=template, size=size) -> None:
-                covered = sum(n for *_, n in chain) / size
-                if covered >= MIN_COVERED:
-                    spans.append((self.labels[template], chain[0][0], chain[-1][0] + chain[-1][2] - 1, min(1.0, covered)))
+                shared = sum(n for *_, n in chain)
+                if shared >= MIN_COVERED * size:
+                    spans.append(Span(chain[0][0], chain[-1][0] + chain[-1][2] - 1, self.labels[template], shared, min(1.0, shared / size)))
                 chain.clear()
 
             for start, at, n in runs:
+                if n < MIN_SHARE * size:
+                    continue
                 if chain and (at < chain[-1][1] + chain[-1][2] or start < chain[-1][0] + chain[-1][2] or start - chain[0][0] > 2 * size):
                     finish()
                 chain.append((start, at, n))
             finish()
-        return sorted(spans, key=lambda s: (s[1], s[2], s[0]))
+        return [(s.label, s.first, s.last, s.covered) for s in best_explained(spans)]
+
+
+class Span(NamedTuple):
+    """Words ``first`` to ``last`` of a text, of which ``shared`` stand in a template: the share ``covered`` of it."""
+
+    first: int
+    last: int
+    label: str
+    shared: int
+    covered: float
+
+
+def best_explained(spans: list[Span]) -> list[Span]:
+    """The spans in order, without those that a span of another licence explains better.
+
+    Two spans compete where more than half of the shorter one lies in the
+    other.  More shared words win, then the larger covered share.
+    """
+    spans = sorted(spans)
+    beaten: set[Span] = set()
+    open_spans: list[Span] = []
+    for span in spans:
+        open_spans = [s for s in open_spans if s.last >= span.first]
+        for other in open_spans:
+            common = min(span.last, other.last) - span.first + 1
+            if other.label != span.label and 2 * common > min(span.last - span.first, other.last - other.first) + 1:
+                beaten.add(min(span, other, key=lambda s: (s.shared, s.covered)))
+        open_spans.append(span)
+    return [s for s in spans if s not in beaten]
+
+
+@cache
+def known_licenses() -> LicenseAutomaton:
+    """The automaton of all notices and full licence texts, built once in each Python process."""
+    templates = {label: list(texts) for label, texts in TEMPLATES.items()}
+    for file in sorted(files("restock.llm").joinpath("licenses").iterdir(), key=lambda f: f.name):
+        templates.setdefault(file.name.removesuffix(".txt"), []).append(file.read_text(encoding="utf-8"))
+    return LicenseAutomaton(templates)
 
 
 def phrase_places(words: list[bytes], phrases: dict[str, str] = PHRASES) -> list[tuple[int, str]]:
@@ -227,7 +314,7 @@ def with_license_scan(docs: DataFrame) -> DataFrame:
 
     @F.pandas_udf(SCAN_TYPE)
     def license_scan(texts: pd.Series) -> pd.DataFrame:
-        automaton = LicenseAutomaton()
+        automaton = known_licenses()
         names = [f.split()[0] for f in SCAN_TYPE.split(", ")[:7]] + ["spans"]
         rows = pd.DataFrame([scan_text(t, automaton) for t in texts], columns=names)
         rows["spans"] = [[dict(zip(("label", "first", "last", "covered"), s, strict=True)) for s in spans] for spans in rows["spans"]]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 from restock.llm import license_scan as ls
 from restock.llm.words import plain_words
@@ -65,7 +66,35 @@ def test_runs_are_the_longest_common_ones():
 
 def test_short_notices_before_words_of_longer_ones():
     # Texts made up for the test.
-    automaton = ls.LicenseAutomaton()
+    automaton = ls.known_licenses()
     for text in ["Licensed under the Apache License, Version 2.0. The parser", 'Licensed under the Apache License, Version 2.0 (the "License"). The parser', "Licensed under the Apache License, Version 2.0"]:
         *_, labels, score, spans = ls.scan_text(text, automaton)
         assert (labels, score, spans) == ("Apache-2.0,apache", 1.0, [("Apache-2.0", 0, 7, 1.0)]), text
+
+
+def labels_of(text: str) -> str:
+    return ",".join(sorted({label for label, *_ in ls.known_licenses().spans(plain_words(text))}))
+
+
+def test_related_licences_are_told_apart():
+    for label, texts in ls.TEMPLATES.items():
+        for text in texts:
+            assert labels_of(f"Some words before. {text} And some after.") == label, text
+    # Two notices in one text, and a notice many times over; made up for the test.
+    gpl, bsd = ls.TEMPLATES["GPL-2.0"][1], ls.TEMPLATES["BSD-2-Clause"][0]
+    assert labels_of(f"{gpl} Parts are under other terms: {bsd}") == "BSD-2-Clause,GPL-2.0"
+    spans = ls.known_licenses().spans(plain_words(f"{gpl} next file " * 500))
+    assert len(spans) == 500 and {s[0] for s in spans} == {"GPL-2.0"}
+
+
+def test_full_licence_texts_with_edits():
+    folder = Path(ls.__file__).parent / "licenses"
+    for file in folder.iterdir():
+        text = file.read_text(encoding="utf-8")
+        label = file.name.removesuffix(".txt")
+        assert labels_of(text) == label
+        words = text.split()
+        for at in range(150, len(words), 300):  # a changed word now and then
+            words[at] = "changed"
+        assert labels_of(" ".join(words)) == label
+        assert label not in labels_of(" ".join(words[: len(words) // 2])).split(",")
