@@ -23,10 +23,11 @@ import string
 import zlib
 from array import array
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +37,8 @@ from restock.llm.storage import written
 SHARD_TEXT_BYTES = 64 << 20
 # Distinct words whose ids a task keeps; the store starts afresh when full.
 KEPT_WORDS = 800_000
+# Bytes of text that a task encodes at a time, about.
+PORTION_BYTES = 8 << 20
 MAGIC = b"IDSHARD1"
 # A single space before a visible character always starts a new pre-token of byte-level BPE.
 WORD_START = re.compile(r"(?= \S)")
@@ -171,46 +174,70 @@ class WordEncoder(dict):
         self.kind = "H" if width == 2 else "I"
         self.tails: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, as bytes."""
-        split = []
-        whole = self.ids({text for text in texts if any(token in text for token in self.added)})
-        for text in texts:
-            if whole and text in whole:
-                split.append((text, []))
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text, as bytes.
+
+        Arrow cuts the texts and puts the ids together; Python sees each distinct word once.
+        """
+        plain, others = [], []
+        for at, text in enumerate(texts.to_pylist()):
+            if any(token in text for token in self.added):
+                others.append((at, [text]))
             elif WIDE_SPACE.search(text):
                 first, *words = WORD_START.split(text)
-                split.append((first, [w[1:] for w in words]))
+                others.append((at, [first, *(w[1:] for w in words)]))
             else:
-                first, *words = text.split(" ")
-                split.append((first, words))
+                plain.append(at)
+        cut = pa.concat_arrays([
+            pc.split_pattern(texts.take(pa.array(plain, pa.int64())), " "),
+            pa.array([words for _, words in others], pa.list_(pa.string())),
+        ])
+        cut = cut.take(pa.array(np.argsort(plain + [at for at, _ in others])))
+        starts = cut.offsets.to_numpy()
+        later = np.ones(len(cut.values), bool)
+        later[starts[:-1]] = False
+        words = cut.values.filter(pa.array(later)).dictionary_encode()
+        found = pa.array(self.word_ids(words.dictionary.to_pylist()), pa.binary()).take(words.indices)
+        rest = pa.ListArray.from_arrays(pa.array(starts - np.arange(len(starts)), pa.int32()), found)
+        firsts = cut.values.take(pa.array(starts[:-1])).to_pylist()
+        first_ids = self.ids(set(firsts))
+        return pc.binary_join_element_wise(pa.array([first_ids[f] for f in firsts], pa.binary()), pc.binary_join(rest, b""), b"")
+
+    def word_ids(self, words: list[str]) -> list[bytes]:
+        """The ids of distinct words with the space before them."""
         if len(self) + len(self.tails) > KEPT_WORDS:
             self.clear()
             self.tails.clear()
-        new = {word: word_parts(word) for word in set(chain.from_iterable(words for _, words in split)) if word not in self}
+        new = {word: word_parts(word) for word in words if word not in self}
         self.update(self.ids({stem for stem, *_ in new.values() if stem not in self}, " "))
         self.tails.update(self.ids({tail for _, *tails in new.values() for tail in tails if tail not in self.tails}))
         for word, (stem, *tails) in new.items():
             if tails:
                 self[word] = self[stem] + b"".join(map(self.tails.__getitem__, tails))
-        starts = whole | self.ids({first for first, _ in split if first not in whole})
-        return [starts[first] + b"".join(map(self.__getitem__, words)) for first, words in split]
+        return [self[word] for word in words]
 
     def ids(self, pieces: set[str], before: str = "") -> dict[str, bytes]:
         found = self.tokenizer.encode_batch_fast([before + p for p in pieces], add_special_tokens=False)
         return {p: array(self.kind, e.ids).tobytes() for p, e in zip(pieces, found, strict=True)}
 
 
-def word_parts(word: str) -> list[str]:
+def word_parts(word: str) -> tuple[str, ...]:
     """Cut a word at single line breaks and before closing punctuation: the parts recur far more often."""
-    parts = []
-    for piece in LINE_BREAK.split(word) if "\n" in word else (word,):
-        stem = piece.rstrip(string.punctuation)
-        if stem != piece and stem[-1:].isalnum():
-            parts += [stem, piece[len(stem) :]]
-        else:
-            parts.append(piece)
-    return parts
+    if "\n" in word:
+        pieces = LINE_BREAK.split(word)
+        if len(pieces) > 1:
+            return tuple(chain.from_iterable(map(word_parts, pieces)))
+    stem = word.rstrip(string.punctuation)
+    return (stem, word[len(stem) :]) if stem != word and stem[-1:].isalnum() else (word,)
+
+
+def portions(texts: pa.Array) -> Iterator[pa.Array]:
+    """Cut texts into slices of about ``PORTION_BYTES``; a longer text may stand alone."""
+    part = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64) // PORTION_BYTES
+    edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+    for start, end in pairwise(edges):
+        if end > start:
+            yield texts.slice(start, end - start)
 
 
 def id_width(tokenizer_json: str) -> int:
@@ -236,12 +263,11 @@ def write_shards(docs: DataFrame, tokenizer_json: str, end_id: int, folder: str,
         keys: list[int | None] = []
         counts: list[int] = []
         for batch in batches:
-            texts = batch.column("text")
             keys += batch.column("doc_id").to_pylist()
-            for start in range(0, len(texts), 256):
-                ids = encoder.encode(texts[start : start + 256].to_pylist())
-                counts += [len(x) // width + 1 for x in ids]
-                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.binary())], ["ids"])
+            for texts in portions(batch.column("text")):
+                ids = encoder.encode(texts)
+                counts += (pc.binary_length(ids).to_numpy() // width + 1).tolist()
+                yield pa.RecordBatch.from_arrays([ids], ["ids"])
         block = index_block(keys, counts)
         yield pa.RecordBatch.from_arrays([pa.array([block + len(block).to_bytes(8, "little") + MAGIC], pa.binary())], ["ids"])
 
