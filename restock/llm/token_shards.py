@@ -38,7 +38,7 @@ SHARD_TEXT_BYTES = 64 << 20
 # Distinct words whose ids a task keeps; the store starts afresh when full.
 KEPT_WORDS = 800_000
 # Bytes of text that a task encodes at a time, about.
-PORTION_BYTES = 16 << 20
+PORTION_BYTES = 4 << 20
 MAGIC = b"IDSHARD1"
 # A single space before a visible character always starts a new pre-token of byte-level BPE.
 WORD_START = re.compile(r"(?= \S)")
