@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import re
 from contextlib import redirect_stdout
 
 from pyspark.sql import functions as F
@@ -27,6 +28,16 @@ def test_one_order_file_for_each_store_and_date(spark, data_root):
     assert back.count() == lines.count()
 
 
+def test_one_task_writes_the_files_of_a_store(spark):
+    # Made-up orders of 3 stores on 10 dates.
+    days = [dt.date(2026, 1, 1 + i) for i in range(10)]
+    rows = [(f"ORD_{d}_{store}_1", "SKU", 1, str(d), d) for d in days for store in ("a", "b", "c")]
+    root = run_folder(spark, "feed_tasks")
+    lake.write_orders_jsonl(spark.createDataFrame(rows, "order_id string, sku_id string, quantity_ordered int, order_date string, orders_date date"), root)
+    files = [r.source_file for r in lake.read_orders_jsonl(spark, root).select("source_file").distinct().collect()]
+    assert len(files) == 30 and len({re.search(r"/part-(\d+)", f)[1] for f in files}) == 3
+
+
 def test_text_like_the_null_marker_survives_csv(spark):
     odd = ["\\N", "\\\\N", "N", "\\", "\\NN", "", None, "a\\N"]
     day = dt.date(2026, 1, 2)
