@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
+import re
 from collections import Counter
+from contextlib import redirect_stdout
 from fractions import Fraction
 from itertools import combinations
 
@@ -82,6 +85,19 @@ def test_pairs_of_products(spark):
     assert set(map(tuple, allocation.bought_together(lines, products).collect())) == want
 
 
+def test_pairs_are_not_shuffled_to_look_up_counts(spark, data_root):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")  # as if the tables were large
+    try:
+        text = io.StringIO()
+        with redirect_stdout(text):
+            planning.products_bought_together(spark, f"{data_root}/sf0.001").explain()
+    finally:
+        spark.conf.set(key, before)
+    assert set(re.findall(r"(\w+Join) \[sku_[ab]#", text.getvalue())) == {"BroadcastHashJoin"}
+
+
 def test_pairs_over_tables_hold_known_products(spark, data_root):
     rows = planning.products_bought_together(spark, f"{data_root}/sf0.001").collect()
     assert all(r.sku_a < r.sku_b and 0 < r.orders_both <= min(r.orders_a, r.orders_b) for r in rows)
