@@ -6,18 +6,33 @@ current state of its outputs.  Run it again with the same ``out`` folder
 and it resumes from its checkpoint (``out/_checkpoint``), taking only the
 files that arrived since.  A scheduler can run it every few minutes, or
 the ``start_*`` functions of ``restock.streaming`` can run it continuously.
+
+A micro-batch takes ``files_per_batch`` files.  Each one costs the same few steps
+however little it takes, so where many files wait, it takes more
+(:func:`files_at_once`).
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
-from restock.settings import run_folder
+from restock.settings import few_listing_tasks, file_count, run_folder
 from restock.streaming import landing as landing_stream
 from restock.streaming import orders as order_stream
 from restock.tables import Tables
 
 
+# Micro-batches that take all files of a feed, about, however many there are.
+BATCHES_PER_FEED = 20
+
+
+def files_at_once(spark: SparkSession, root: str, files_per_batch: int) -> int:
+    """Files of a micro-batch: ``files_per_batch``, or more where the feed would take over ``BATCHES_PER_FEED`` batches."""
+    return max(files_per_batch, math.ceil(file_count(spark, root) / BATCHES_PER_FEED))
+
+
 def _out(spark: SparkSession, out: str | None, name: str) -> str:
     return out.rstrip("/") if out else run_folder(spark, name)
 
@@ -26,8 +41,9 @@ def run_sku_day_stream(
     spark: SparkSession, feed_root: str, out: str, products: DataFrame | None = None, files_per_batch: int = 1000
 ) -> None:
     """Take every order file present under ``feed_root`` into the totals (and alerts) under ``out``."""
-    lines = order_stream.order_feed_stream(spark, feed_root, files_per_batch)
-    query = order_stream.start_sku_day_stream(lines, out, f"{out}/_checkpoint", products)
+    lines = order_stream.order_feed_stream(spark, feed_root, files_at_once(spark, feed_root, files_per_batch))
+    with few_listing_tasks(spark):
+        query = order_stream.start_sku_day_stream(lines, out, f"{out}/_checkpoint", products)
     query.awaitTermination()
 
 
@@ -69,7 +85,9 @@ def incremental_order_ingest(
     lake kept before landing is the order-line table of ``folder``.
     """
     root = _out(spark, out, "landing_stream")
-    landing_stream.log_arrivals(spark, orders_root, root, files_per_batch)
+    landing_stream.log_arrivals(spark, orders_root, root, files_at_once(spark, orders_root, files_per_batch))
     arrivals = landing_stream.arrival_stream(spark, root)
-    landing_stream.start_order_landing_stream(arrivals, root, f"{root}/_checkpoint").awaitTermination()
+    with few_listing_tasks(spark):
+        query = landing_stream.start_order_landing_stream(arrivals, root, f"{root}/_checkpoint")
+    query.awaitTermination()
     return landing_stream.current_landed_lines(Tables(spark, folder).order_lines, root)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from restock.operators import exceptions
 from restock.plans import lake as lake_jobs
-from restock.plans import planning
+from restock.plans import planning, streams
 from restock.settings import run_folder
 from restock.sources import catalog, lake
 from restock.tables import Tables
@@ -38,6 +38,17 @@ def test_one_task_writes_the_files_of_a_store(spark):
     assert len(files) == 30 and len({re.search(r"/part-(\d+)", f)[1] for f in files}) == 3
 
 
+def test_many_waiting_files_are_streamed_in_few_batches(spark, monkeypatch):
+    monkeypatch.setattr(streams, "BATCHES_PER_FEED", 3)
+    # Made-up orders of 9 stores: a file each.
+    day = dt.date(2026, 1, 2)
+    rows = [(f"ORD_{day}_{store}_1", "SKU", 2, str(day), day) for store in range(9)]
+    root, out = run_folder(spark, "backlog_feed"), run_folder(spark, "backlog_totals")
+    lake.write_orders_jsonl(spark.createDataFrame(rows, "order_id string, sku_id string, quantity_ordered int, order_date string, orders_date date"), root)
+    assert [tuple(r) for r in streams.streaming_sku_demand(spark, root, out=out, files_per_batch=1).collect()] == [(day, "SKU", 9, 18)]
+    assert 1 < spark.read.parquet(f"{out}/totals").select("batch_id").distinct().count() <= 4
+
+
 def test_text_like_the_null_marker_survives_csv(spark):
     odd = ["\\N", "\\\\N", "N", "\\", "\\NN", "", None, "a\\N"]
     day = dt.date(2026, 1, 2)
