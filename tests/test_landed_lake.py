@@ -86,6 +86,17 @@ def test_stream_lands_a_corrected_file_of_the_same_name(spark, tmp_path):
     assert [(r.source_file.rsplit("/", 1)[1], r.line_no) for r in landed_lake.quarantined_lines(spark, out).collect()] == [("pos_003.jsonl", 1)]
 
 
+def test_many_waiting_files_land_in_few_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "BATCHES_PER_FEED", 2)
+    zone, out = run_folder(spark, "backlog_zone"), run_folder(spark, "backlog_out")
+    _table(spark).write.parquet(f"{tmp_path}/pos_order_lines.parquet")
+    for i in range(6):
+        _write_file(spark, zone, f"pos_10{i}", _good(f"NEW_{i}") + "\n")
+    landed = streams.incremental_order_ingest(spark, str(tmp_path), f"{zone}/landing/orders", out=out, files_per_batch=1)
+    assert _skus(landed) == [*(f"NEW_{i}" for i in range(6)), "OLD_1", "OLD_2"]
+    assert spark.read.parquet(f"{out}/runs").count() == 2
+
+
 def _plain_stock(path):
     """The stock lake after landing, and the quarantined lines, by Python's CSV reader."""
     query = duckdb.connect().execute
