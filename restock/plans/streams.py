@@ -18,7 +18,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from restock.settings import few_listing_tasks, file_count, run_folder
+from restock.settings import few_listing_tasks, few_stream_partitions, file_count, run_folder
 from restock.streaming import landing as landing_stream
 from restock.streaming import orders as order_stream
 from restock.tables import Tables
@@ -42,9 +42,8 @@ def run_sku_day_stream(
 ) -> None:
     """Take every order file present under ``feed_root`` into the totals (and alerts) under ``out``."""
     lines = order_stream.order_feed_stream(spark, feed_root, files_at_once(spark, feed_root, files_per_batch))
-    with few_listing_tasks(spark):
-        query = order_stream.start_sku_day_stream(lines, out, f"{out}/_checkpoint", products)
-    query.awaitTermination()
+    with few_listing_tasks(spark), few_stream_partitions(spark):
+        order_stream.start_sku_day_stream(lines, out, f"{out}/_checkpoint", products).awaitTermination()
 
 
 def streaming_sku_demand(
