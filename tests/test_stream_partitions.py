@@ -10,6 +10,7 @@ import pytest
 from restock.plans import streams
 from restock.settings import STREAM_PARTITIONS_PER_CORE
 from restock.sources import lake
+from restock.streaming import landing as landing_stream
 
 DAY = dt.date(2026, 1, 16)
 SHUFFLE = "spark.sql.shuffle.partitions"
@@ -35,3 +36,20 @@ def test_order_stream_keeps_few_state_partitions(spark, tmp_path, many_partition
     assert got == {(DAY, "SKU_1", 2, 2), (DAY, None, 1, 3)}
     kept = [name for name in os.listdir(f"{out}/_checkpoint/state/0") if name.isdigit()]
     assert len(kept) == many_partitions
+
+
+def test_landing_stream_shuffles_into_few_partitions(spark, data_root, tmp_path, many_partitions, monkeypatch):
+    folder = tmp_path / "landing" / "orders" / f"orders_date={DAY}"
+    folder.mkdir(parents=True)
+    (folder / "pos_001.jsonl").write_text('{"order_id": "O1", "sku-id": "SKU_1", "quantity_ordered": 5}\n')
+    seen = []
+    land = landing_stream.land_arrivals
+
+    def noted(arrivals, out):
+        seen.append(int(arrivals.sparkSession.conf.get(SHUFFLE)))
+        land(arrivals, out)
+
+    monkeypatch.setattr(landing_stream, "land_arrivals", noted)
+    landed = streams.incremental_order_ingest(spark, f"{data_root}/sf0.001", str(tmp_path / "landing" / "orders"), out=str(tmp_path / "out"))
+    assert landed.where(f"orders_date = DATE'{DAY}' AND order_id = 'O1'").count() == 1
+    assert seen == [many_partitions]
