@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import gc
 import glob
 import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -61,6 +63,16 @@ def test_null_and_repeated_keys_and_empty_table(spark, tmp_path, tokenizer_json)
     assert ts.document_token_index(docs.limit(0), tokenizer_json, 2, str(tmp_path / "b")).count() == 0
 
 
+def test_encoding_does_not_search_for_reference_cycles(tokenizer_json, monkeypatch):
+    encoder = ts.WordEncoder(tokenizer_json, 2)
+    word_ids, searching = encoder.word_ids, []
+    monkeypatch.setattr(encoder, "word_ids", lambda words: searching.append(gc.isenabled()) or word_ids(words))
+    texts = ["some words, made up for the test", "and more words"]
+    ids = encoder.encode(pa.array(texts))
+    assert searching == [False] and gc.isenabled()
+    assert [np.frombuffer(x, "<u2").tolist() for x in ids.to_pylist()] == [x[:-1] for x in expected(tokenizer_json, texts)]
+
+
 def test_perfect_hash_is_minimal():
     keys = np.unique(np.random.default_rng(1).integers(-(2**62), 2**62, 5000))
     slots = ts.PerfectHash.build(keys).slots(keys)
