@@ -5,6 +5,8 @@ from __future__ import annotations
 import gc
 import glob
 import os
+import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -73,6 +75,29 @@ def test_encoding_does_not_search_for_reference_cycles(tokenizer_json, monkeypat
     assert [np.frombuffer(x, "<u2").tolist() for x in ids.to_pylist()] == [x[:-1] for x in expected(tokenizer_json, texts)]
 
 
+def test_cut_texts_give_the_tokenizers_ids(tokenizer_json):
+    # Made-up texts of odd neighbours: white space of many kinds, contractions, marks, digits, other scripts, an added token.
+    parts = [*"ab1'.,-( \n\t\r", "  ", " \n", "\n\n", "'s", "'ll", " the", "\x1c", "\x7f", "\x85", "\u00a0", "\u2003", "\u3000", "\u200b", "\ufeff", "\u0301", "é", "Ω", "日", "ー", "\u0663", "\U0001f600", "<|endoftext|>"]
+    pick = random.Random(3)
+    texts = ["".join(pick.choices(parts, k=pick.randrange(14))) for _ in range(20_000)]
+    ids = ts.WordEncoder(tokenizer_json, 2).encode(pa.array(["before", *texts]).slice(1))
+    assert [np.frombuffer(x, "<u2").tolist() for x in ids.to_pylist()] == [x[:-1] for x in expected(tokenizer_json, texts)]
+
+
+def test_kept_words_take_few_bytes(tokenizer_json):
+    encoder = ts.WordEncoder(tokenizer_json, 2)
+    n = 100_000
+    # Made-up words of four letters, each once.
+    words = pa.array([" ".join("".join(chr(97 + i // 26**k % 26) for k in range(4)) for i in range(n))])
+    arrow = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        encoder.encode(words)
+        assert tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - arrow < 40 * n
+    finally:
+        tracemalloc.stop()
+
+
 def test_perfect_hash_is_minimal():
     keys = np.unique(np.random.default_rng(1).integers(-(2**62), 2**62, 5000))
     slots = ts.PerfectHash.build(keys).slots(keys)
