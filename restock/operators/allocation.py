@@ -40,16 +40,18 @@ def bought_together(order_lines: DataFrame, products: DataFrame) -> DataFrame:
     ``sku_a, sku_b, orders_both, orders_a, orders_b, lift`` with sku_a below sku_b.
     Only lines that sell a known product count, each product once per order.
     """
-    # The lines of an order lie together from here on, so every later step reads this one shuffle of the lines.
-    sold = order_lines.where("quantity_ordered > 0 AND sku_id IS NOT NULL").select("order_id", "sku_id")
-    held = sold.repartition("order_id").distinct()
-    # One row per product.  Every task gets all of them, so the pairs, the largest table here, are not shuffled to look them up.
-    alone = F.broadcast(held.groupBy("sku_id").agg(F.count(F.lit(1)).alias("n")).join(products.select("sku_id").distinct(), "sku_id", "left_semi"))
-    baskets = held.join(alone, "sku_id", "left_semi").groupBy("order_id").agg(F.sort_array(F.collect_list("sku_id")).alias("skus"))
-    orders = baskets.select(F.count(F.lit(1))).scalar()
+    # One row per product, as in `alone` below.  Every task gets all of them, so neither lines nor pairs are shuffled to look them up.
+    known = F.broadcast(products.select("sku_id").distinct())
+    sold = order_lines.where("quantity_ordered > 0 AND sku_id IS NOT NULL").select("order_id", "sku_id").join(known, "sku_id", "left_semi")
+    # All steps walk through the lines of one order after another, so a task holds its sorted lines and no table of orders.
+    basket = Window.partitionBy("order_id").orderBy("sku_id")
+    held = sold.withColumn("before", F.lag("sku_id").over(basket)).where("before IS NULL OR before <> sku_id")
+    alone = F.broadcast(held.groupBy("sku_id").agg(F.count(F.lit(1)).alias("n")))
+    # Counted by the first product of each order.
+    orders = held.select(F.count_if(F.col("before").isNull())).scalar()
     # An order holds a handful of products, so its pairs are few.
-    first = baskets.where(F.size("skus") > 1).select("skus", F.posexplode("skus").alias("at", "sku_a"))
-    pairs = first.select("sku_a", F.explode(F.slice("skus", F.col("at") + 2, F.size("skus"))).alias("sku_b")).groupBy("sku_a", "sku_b").agg(F.count(F.lit(1)).alias("orders_both"))
+    smaller = F.collect_list("sku_id").over(basket.rowsBetween(Window.unboundedPreceding, -1))
+    pairs = held.select(F.col("sku_id").alias("sku_b"), smaller.alias("smaller")).select(F.explode("smaller").alias("sku_a"), "sku_b").groupBy("sku_a", "sku_b").agg(F.count(F.lit(1)).alias("orders_both"))
     both = pairs.join(alone.select(F.col("sku_id").alias("sku_a"), F.col("n").alias("orders_a")), "sku_a").join(alone.select(F.col("sku_id").alias("sku_b"), F.col("n").alias("orders_b")), "sku_b")
     lift = F.col("orders_both").cast("double") * orders / (F.col("orders_a").cast("double") * F.col("orders_b"))
     return both.select("sku_a", "sku_b", "orders_both", "orders_a", "orders_b", lift.alias("lift"))

@@ -98,6 +98,26 @@ def test_pairs_are_not_shuffled_to_look_up_counts(spark, data_root):
     assert set(re.findall(r"(\w+Join) \[sku_[ab]#", text.getvalue())) == {"BroadcastHashJoin"}
 
 
+def test_pairs_read_and_shuffle_the_order_lines_once(spark, data_root):
+    pairs = planning.products_bought_together(spark, f"{data_root}/sf0.001")
+    pairs.collect()
+    plan = pairs._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")
+    ran = "".join(part.split("== Final Plan ==")[-1] for part in plan if "== Final Plan ==" in part)
+    assert len(re.findall(r"[-:] Exchange hashpartitioning\(order_id#", ran)) == 1
+    # Gathering an order's products in an aggregate would hold all orders of a task.
+    assert "ObjectHashAggregate" not in ran
+
+
+def test_pairs_of_orders_without_id_and_with_odd_codes(spark):
+    # Made-up lines: those without an order id form one order; codes differ in case, or are empty.
+    lines = [(None, "b", 1), (None, "a", 1), (None, "a", 1), ("", "a", 1), ("", "B", 1), ("", "", 2), ("o", "b", 1), ("o", "b", 1)]
+    products = spark.createDataFrame([("a",), ("b",), ("B",), ("",), ("unsold",)], "sku_id string")
+    frame = lambda rows: spark.createDataFrame(rows, "order_id string, sku_id string, quantity_ordered int")
+    got = allocation.bought_together(frame(lines), products).collect()
+    assert sorted(map(tuple, got)) == [("", "B", 1, 1, 1, 3.0), ("", "a", 1, 1, 2, 1.5), ("B", "a", 1, 1, 2, 1.5), ("a", "b", 1, 2, 2, 0.75)]
+    assert allocation.bought_together(frame([]), products).collect() == []
+
+
 def test_pairs_over_tables_hold_known_products(spark, data_root):
     rows = planning.products_bought_together(spark, f"{data_root}/sf0.001").collect()
     assert all(r.sku_a < r.sku_b and 0 < r.orders_both <= min(r.orders_a, r.orders_b) for r in rows)
