Product pairs: cut tasks by order lines (products_bought_together)

Symptom: tasks that count product pairs spill to disk once they take about two million order lines each.
Evidence: such a task holds its sorted lines (218 MB) and a table of pairs (about as much) at once, 436 MB. Over 12 million lines in 6 partitions with a 3 GB heap, 124 MB were spilled. Tasks were sized by shuffled bytes, and a line takes many times those once sorted.
Fix: lines are dealt to one task for every 500,000 lines of the table, counted from its file footers. The plan test now finds the exchange wherever it ran; it failed at times on an unchanged plan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1864 -> 1306 s, shuffle 5.35 -> 4.23 GB, spill 2.21 -> 0.00 GB, read 1.47 -> 0.50 GB, longest task 28 -> 11 s, peak JVM execution memory of a task 2047 -> 713 MB; at 6 GB of input CPU 10076 -> 8538 s, shuffle 38.05 -> 29.66 GB, spill 7.12 -> 0.00 GB, read 8.84 -> 2.98 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 1376 -> 872 MB; with hot keys, at 1 GB of input CPU 1700 -> 1326 s, shuffle 4.86 -> 3.78 GB, spill 1.81 -> 0.00 GB, read 1.42 -> 0.48 GB, longest task 27 -> 14 s, peak JVM execution memory of a task 1812 -> 713 MB.

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from restock.functions import lenient_int, store_of_order
 
+# Order lines that one task sorts to find the products bought together.
+LINES_PER_TASK = 500_000
+
 
 def store_allocations(order_lines: DataFrame, stock: DataFrame) -> DataFrame:
     """Units that each store needs to replace its sales of a day, and its share of that day's stock.
@@ -43,6 +48,9 @@ def bought_together(order_lines: DataFrame, products: DataFrame) -> DataFrame:
     # One row per product, as in `alone` below.  Every task gets all of them, so neither lines nor pairs are shuffled to look them up.
     known = F.broadcast(products.select("sku_id").distinct())
     sold = order_lines.where("quantity_ordered > 0 AND sku_id IS NOT NULL").select("order_id", "sku_id").join(known, "sku_id", "left_semi")
+    # Sorted lines and their pairs take many times the bytes that a shuffle packs them in, so tasks are cut by lines and not by bytes.
+    tasks = max(order_lines.sparkSession.sparkContext.defaultParallelism, math.ceil(order_lines.count() / LINES_PER_TASK))
+    sold = sold.repartition(tasks, "order_id")
     # All steps walk through the lines of one order after another, so a task holds its sorted lines and no table of orders.
     basket = Window.partitionBy("order_id").orderBy("sku_id")
     held = sold.withColumn("before", F.lag("sku_id").over(basket)).where("before IS NULL OR before <> sku_id")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import math
 import re
 from collections import Counter
 from contextlib import redirect_stdout
@@ -101,13 +102,23 @@ def test_pairs_are_not_shuffled_to_look_up_counts(spark, data_root):
 def test_pairs_read_and_shuffle_the_order_lines_once(spark, data_root):
     pairs = planning.products_bought_together(spark, f"{data_root}/sf0.001")
     pairs.collect()
-    plan = pairs._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")
-    ran = "".join(part.split("== Final Plan ==")[-1] for part in plan if "== Final Plan ==" in part)
-    assert len(re.findall(r"[-:] Exchange hashpartitioning\(order_id#", ran)) == 1
+    # What ran stands before the initial plan; whichever part of the query came first holds the exchange that the others reuse.
+    ran = pairs._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
+    assert len(re.findall(r"QueryStage \d+\n\W*Exchange hashpartitioning\(order_id#", ran)) == 1
     # Gathering an order's products in an aggregate would hold all orders of a task.
     assert "ObjectHashAggregate" not in ran
 
 
+def test_pairs_cut_tasks_by_lines(spark, data_root, monkeypatch):
+    tasks = spark.sparkContext.defaultParallelism + 3
+    lines = Tables(spark, f"{data_root}/sf0.001").order_lines.count()
+    monkeypatch.setattr(allocation, "LINES_PER_TASK", math.ceil(lines / tasks))
+    text = io.StringIO()
+    with redirect_stdout(text):
+        planning.products_bought_together(spark, f"{data_root}/sf0.001").explain()
+    assert set(re.findall(r"hashpartitioning\(order_id#\d+, (\d+)\)", text.getvalue())) == {str(tasks)}
+
+
 def test_pairs_of_orders_without_id_and_with_odd_codes(spark):
     # Made-up lines: those without an order id form one order; codes differ in case, or are empty.
     lines = [(None, "b", 1), (None, "a", 1), (None, "a", 1), ("", "a", 1), ("", "B", 1), ("", "", 2), ("o", "b", 1), ("o", "b", 1)]
