Landing: pick a date's files by the start of their path (archive_run)

Symptom: archive_run spends most of its CPU on landing lines of other dates.
Evidence: one stage took 15 CPU seconds to look at 870,229 landing lines. It parsed each line's path with about thirty regular expressions before it dropped the lines of other dates.
Fix: the folder of a date is known, so its lines are found by the start of their path, a filter that the Parquet scan can skip by. One expression then tells whether the path is a lake path, and its date.
Effect: at 1 GB of input CPU 927 -> 748 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.18 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 172 -> 172 MB; at 6 GB of input CPU 3111 -> 2015 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 1.01 GB, longest task 72 -> 64 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 935 -> 734 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.19 GB, longest task 25 -> 16 s, peak JVM execution memory of a task 172 -> 172 MB.

@@ -14,13 +14,15 @@ import datetime as dt
 import json
 from collections.abc import Iterable
 from decimal import Decimal
+from functools import reduce
+from operator import or_
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from restock.functions import is_data_file, lake_path_parts
+from restock.functions.text import FEED_SUFFIX
 
 INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
 BOM = "\ufeff"
@@ -119,12 +121,16 @@ def with_lake_file(landing_text: DataFrame, feed: str, dates: Iterable[dt.date]
 
     Files of other feeds, or with another suffix, are rejected here.
     """
-    parts = lake_path_parts(F.col("source_file"))
-    own = (parts["zone"] == "landing") & (parts["feed"] == feed) & is_data_file(parts["feed"], parts["name"]) & parts["partition_date"].isNotNull()
-    lines = landing_text.where(own).select(
-        "*", F.regexp_replace("source_file", "^landing/", "raw/").alias("lake_file"), parts["partition_date"].alias("landed_date")
-    )
-    return lines if dates is None else lines.where(F.col("landed_date").isin(sorted(set(dates))))
+    path = F.col("source_file")
+    root = f"landing/{feed}/{feed}_date="
+    if dates is not None:
+        # Lines of other dates go by the start of their path, which the scan can skip by.
+        landing_text = landing_text.where(reduce(or_, [path.startswith(f"{root}{d.isoformat()}/") for d in sorted(set(dates))], F.lit(False)))
+    # The text before the date is known, so one expression tells whether a path is a lake path, and its date.
+    day = F.try_to_date(F.regexp_extract(path, f"^{root}([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/[^/]+$", 1), "yyyy-MM-dd")
+    own = path.endswith(FEED_SUFFIX[feed]) & day.isNotNull()
+    lake_file = F.concat(F.lit("raw"), F.substr(path, F.lit(len("landing") + 1)))
+    return landing_text.where(own).select("*", lake_file.alias("lake_file"), day.alias("landed_date"))
 
 
 def _quarantined(checked: DataFrame) -> DataFrame:

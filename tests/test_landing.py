@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 import duckdb
 import pytest
 
-from restock.operators.landing import check_line, landing_line_errors
+from restock.functions import lake_path_parts
+from restock.operators.landing import check_line, landing_line_errors, with_lake_file
 from restock.plans import lake
 
 # Made-up landing lines and the reason each must get (None: readable).
@@ -87,3 +89,41 @@ def test_stated_cases_as_a_job(spark):
     text = spark.createDataFrame([("f", i, line) for i, (line, _) in enumerate(CASES)], "source_file string, line_no int, line string")
     got = {r.line_no: r.reason for r in landing_line_errors(text).collect()}
     assert got == {i: reason for i, (_, reason) in enumerate(CASES) if reason not in (None, "blank")}
+
+
+DAY = dt.date(2026, 1, 15)
+# Made-up landing paths; only those of an order file in a date folder land.
+ORDER_FILES = [f"landing/orders/orders_date={d}/{n}" for d in ("2026-01-15", "2026-01-16") for n in ("pos_1.jsonl", ".jsonl", "a b\n.jsonl")]
+OTHER_FILES = [
+    None,
+    "",
+    "landing/orders/orders_date=2026-01-15/pos_1.csv",
+    "landing/orders/orders_date=2026-01-15/pos_1.jsonl\n",
+    "landing/orders/orders_date=2026-01-15/jsonl",
+    "landing/orders/orders_date=2026-01-15/",
+    "landing/orders/orders_date=2026-01-15/more/pos_1.jsonl",
+    "landing/orders/orders_date=2026-02-30/pos_1.jsonl",
+    "landing/orders/orders_date=2026-1-15/pos_1.jsonl",
+    "landing/orders/stock_date=2026-01-15/pos_1.jsonl",
+    "landing/stock/stock_date=2026-01-15/all.csv",
+    "raw/orders/orders_date=2026-01-15/pos_1.jsonl",
+    "/landing/orders/orders_date=2026-01-15/pos_1.jsonl",
+    "Landing/orders/orders_date=2026-01-15/pos_1.jsonl",
+]
+
+
+def test_only_order_files_land_and_repeats_stay(spark):
+    text = spark.createDataFrame([(p,) for p in [*ORDER_FILES, *ORDER_FILES, *OTHER_FILES]], "source_file string")
+    got = with_lake_file(text, "orders").collect()
+    assert sorted(r.source_file for r in got) == sorted(ORDER_FILES * 2)
+    parsed = {r.p: r.d for r in text.select(lake_path_parts(text.source_file)["partition_date"].alias("d"), text.source_file.alias("p")).collect()}
+    assert all(r.lake_file == r.source_file.replace("landing/", "raw/", 1) and r.landed_date == parsed[r.source_file] for r in got)
+    of_day = with_lake_file(text, "orders", [DAY]).collect()
+    assert sorted(of_day) == sorted(r for r in got if r.landed_date == DAY) and len(of_day) == 6
+    assert with_lake_file(text, "orders", []).collect() == []
+
+
+def test_lines_of_other_dates_are_skipped_by_the_scan(spark, data_root):
+    text = spark.read.parquet(f"{data_root}/sf0.001/pos_landing_text.parquet")
+    plan = with_lake_file(text, "orders", [DAY])._jdf.queryExecution().executedPlan().toString()
+    assert "StringStartsWith(source_file,landing/orders/orders_date=2026-01-15/)" in plan
